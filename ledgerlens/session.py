@@ -21,6 +21,7 @@ def local_session(app: str = "ledgerlens", cores: int | str = "*", shuffle_parti
     """A local-mode session for development and tests (UI off)."""
     b = (SparkSession.builder.master(f"local[{cores}]").appName(app)
          .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
