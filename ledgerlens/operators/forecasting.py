@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.common import customers, round_money
-from ledgerlens.session import shared_dir
+from ledgerlens.session import materialize
 
 SEASON = 7
 MIN_DAYS = 7
@@ -207,12 +207,11 @@ def fit_and_forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     Output: user_id, n, last_day, base_day, current, model struct, values array,
     model_age_days (0: fitted on the current ledger).
 
-    The fitted rows (one per user) are checkpointed: every later column reads
-    the stored model instead of the optimizer inlining the grid search into
-    each consumer of ``m``, and the lineage back to the ledger is cut.
+    The fitted rows (one per user) are written once to the shared folder:
+    every later column reads the stored model instead of re-running the fit,
+    and the lineage back to the ledger is cut.
     """
-    shared_dir(series.sparkSession)
-    fitted = fit_series(series).checkpoint(eager=True)
+    fitted = materialize(fit_series(series), "fitted_series")
     return fitted.select(
         "user_id", "n", "last_day", F.col("last_day").alias("base_day"), "current", "m",
         forecast_values(F.col("m.level"), F.col("m.slope"), F.col("m.season"), horizon).alias("values"),
@@ -313,8 +312,7 @@ def backtest(series: DataFrame, holdout: int = 7, min_days: int = 21) -> DataFra
         "user_id", F.slice("y", 1, F.col("n") - holdout).alias("y"),
         F.slice("y", F.col("n") - holdout + 1, holdout).alias("actual"), (F.col("n") - holdout).alias("n"),
         "last_day")
-    shared_dir(series.sparkSession)
-    fits = fit_series(s).checkpoint(eager=True).select("user_id", F.col("m").alias("f"))
+    fits = materialize(fit_series(s), "backtest_fits").select("user_id", F.col("m").alias("f"))
     fitted = fits.join(s.select("user_id", "actual"), "user_id")
     pred = forecast_values(F.col("f.level"), F.col("f.slope"), F.col("f.season"), holdout)
     errs = F.zip_with(pred, F.col("actual"), lambda p, a: p - a)

@@ -18,7 +18,7 @@ from ledgerlens.operators import conversation as co
 from ledgerlens.operators import ledger as lo
 from ledgerlens.operators import recommend as ro
 from ledgerlens.plans import recommendations as rp
-from ledgerlens.session import run_dir
+from ledgerlens.session import materialize, run_dir
 from ledgerlens.sources import Tables
 from ledgerlens.sources import snapshots
 
@@ -128,7 +128,7 @@ def chat_reply_batch(spark: SparkSession, tables_dir: str, generate: co.ReplyFn
     """Answer every request: prompt, model reply or template, history append; one row per request."""
     t = Tables(spark, tables_dir)
     store_dir = store_dir or f"{run_dir(spark, 'chat_store')}/appends"
-    replies = replies_of(t, generate).checkpoint(eager=True)
+    replies = materialize(replies_of(t, generate), "chat_replies")
     append_replies(spark, t, replies, store_dir)
     req = t.chat_requests.select(F.col("id").alias("request_id"), "user_id", co.intent(F.col("message")).alias("intent"))
     j = req.join(replies.select("request_id", "reply", "used_fallback"), "request_id", "left")

@@ -17,7 +17,7 @@ from ledgerlens.functions.common import FEATURE_NAMES, customers
 from ledgerlens.operators import features as fe
 from ledgerlens.operators import ledger as lo
 from ledgerlens.operators import segmentation as so
-from ledgerlens.session import run_dir, shared_dir
+from ledgerlens.session import materialize, run_dir
 from ledgerlens.sources import Tables
 from ledgerlens.sources import snapshots
 
@@ -33,8 +33,7 @@ def customer_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     t = Tables(spark, tables_dir)
     feats = fe.customer_features(t.bank_users, t.ledger)
     scaler = fe.scaler_stats(feats)
-    shared_dir(spark)
-    points = fe.standardized_vectors(feats, scaler).checkpoint(eager=True)
+    points = materialize(fe.standardized_vectors(feats, scaler), "customer_points")
     return feats, scaler, points
 
 
@@ -57,7 +56,7 @@ def train_segments(spark: SparkSession, tables_dir: str, model_dir: str, k: int
     labels, centers = so.kmeans_segments(points, k, seed)
     snapshots.write_version(scaler, f"{model_dir}/scaler")
     snapshots.write_version(so.centers_frame(spark, centers), f"{model_dir}/centroids")
-    labels = labels.checkpoint(eager=True)
+    labels = materialize(labels, "segment_labels")
     return "ok", labels, points
 
 

@@ -54,3 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str):
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the input a single
+    time (an eager checkpoint of an unpersisted plan computes it twice), and
+    the folder survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

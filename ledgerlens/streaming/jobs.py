@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.operators import conversation as co
 from ledgerlens.plans import conversation as cp
 from ledgerlens.plans import ingest as ip
+from ledgerlens.session import materialize
 from ledgerlens.sources import Tables
 
 LATE_HOURS = 72
@@ -132,7 +133,7 @@ def start_chat_replies(requests_stream: DataFrame, tables_dir: str, store_dir: s
         t = Tables(spark, tables_dir)
         t._cache["chat_requests"] = batch
         history = t.chat_history.unionByName(cp.appended_rows(spark, store_dir).drop("request_id"))
-        replies = cp.replies_of(t, generate, history).checkpoint(eager=True)
+        replies = materialize(cp.replies_of(t, generate, history), "chat_replies")
         cp.append_replies(spark, t, replies, store_dir)
         out = (batch.select(F.col("id").alias("request_id"), "user_id", co.intent(F.col("message")).alias("intent"))
                .join(replies.select("request_id", "reply"), "request_id", "left")
