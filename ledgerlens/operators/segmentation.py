@@ -32,19 +32,24 @@ SAMPLED_ANCHORS = 5_000
 
 # ---------------------------------------------------------------- geometry
 
-def squared_distance(z: Column, center: list[float]) -> Column:
-    """Squared Euclidean distance of array column ``z`` to a literal center."""
-    terms = [(z[i] - F.lit(float(c))) * (z[i] - F.lit(float(c))) for i, c in enumerate(center)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+def centers_value(centers: list[list[float]]) -> Column:
+    """The centers as one constant array<array<double>> value.
+
+    Catalyst folds it into a single literal that generated code reads from
+    its reference table, so new centers do not force a new compilation.
+    """
+    return F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
 
 
 def nearest_center(z: Column, centers: list[list[float]]) -> Column:
-    """struct(d2, cluster_id) of the nearest center; ties go to the smaller id."""
-    return F.array_min(F.array(*[F.struct(squared_distance(z, c).alias("d2"), F.lit(j).alias("cluster_id"))
-                                 for j, c in enumerate(centers)]))
+    """struct(d2, cluster_id) of the nearest center; ties go to the smaller id.
+
+    The squared distance sums the coordinates in order, left to right.
+    """
+    def dist(c, j):
+        d2 = F.aggregate(F.zip_with(z, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+        return F.struct(d2.alias("d2"), j.alias("cluster_id"))
+    return F.array_min(F.transform(centers_value(centers), dist))
 
 
 def assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
@@ -61,31 +66,46 @@ def member_means(labelled: DataFrame, dim: int = len(FEATURE_NAMES)) -> dict[int
 
 # ---------------------------------------------------------------- k-means
 
-def kmeans_fit(points: DataFrame, k: int = K, seed: int = SEED, max_polish: int = 50) -> tuple[list[list[float]], DataFrame]:
+def lloyd_step(points: DataFrame, centers: list[list[float]], dim: int = len(FEATURE_NAMES)) -> dict[int, list[float]]:
+    """One Lloyd step as a single aggregate job: assign, then average per label.
+
+    Only k rows (sums per label) reach the driver.
+    """
+    near = nearest_center(F.col("z"), centers)["cluster_id"]
+    rows = (points.select(near.alias("cluster_id"), "z").groupBy("cluster_id")
+            .agg(*[F.avg(F.col("z")[i]).alias(f"c{i}") for i in range(dim)]).collect())
+    return {r["cluster_id"]: [r[f"c{i}"] for i in range(dim)] for r in rows}
+
+
+def kmeans_fit(points: DataFrame, k: int = K, seed: int = SEED, max_polish: int = 100) -> tuple[list[list[float]], DataFrame]:
     """Fit k-means on ``points`` (user_id, z array<double>).
 
-    Returns (centers, labelled) where ``labelled`` has user_id, z, cluster_id,
-    d2; cluster ids index ``centers``. Empty clusters are dropped.
+    The points are persisted during the fit (they are re-readable from the
+    folder they were written to if an executor is lost).
+    MLlib ``KMeans`` (k-means|| start) gets close; Lloyd steps then run until
+    the member means equal the centers, which makes the labelling a fixed
+    point (same assignment under the final centers). Empty clusters are dropped.
+    Returns (centers, labelled) where ``labelled`` has user_id, z, cluster_id, d2.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vec = points.select("user_id", "z", array_to_vector("z").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    labelled = assign(points, centers)
-    for _ in range(max_polish):
-        means = member_means(labelled)
-        new_centers = [means[j] for j in sorted(means)]
-        relabelled = assign(points, new_centers)
-        same = relabelled.join(labelled.select("user_id", F.col("cluster_id").alias("_old")), "user_id") \
-            .filter(F.col("cluster_id") != F.col("_old")).limit(1).count() == 0
-        moved = len(new_centers) != len(centers) or any(
-            abs(a - b) > 1e-9 for c0, c1 in zip(centers, new_centers) for a, b in zip(c0, c1))
-        centers, labelled = new_centers, relabelled
-        if same and not moved:
-            break
-    return centers, labelled
+    cached = points.persist()
+    try:
+        vec = cached.select("user_id", "z", array_to_vector("z").alias("features"))
+        model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-6, featuresCol="features").fit(vec)
+        centers = [list(map(float, c)) for c in model.clusterCenters()]
+        for _ in range(max_polish):
+            means = lloyd_step(cached, centers)
+            new_centers = [means[j] for j in sorted(means)]
+            same = len(new_centers) == len(centers) and all(
+                abs(a - b) <= 1e-12 * max(1.0, abs(a)) for c0, c1 in zip(centers, new_centers) for a, b in zip(c0, c1))
+            centers = new_centers
+            if same:
+                break
+    finally:
+        cached.unpersist()
+    return centers, assign(points, centers)
 
 
 def renumber(centers: list[list[float]]) -> list[int]:
@@ -207,11 +227,11 @@ def silhouette(points: DataFrame, label_col: str = "label", sample: int | None =
     Returns dict(silhouette, n_points, n_labels, anchors).
     """
     pts = points.select("user_id", "z", F.col(label_col).cast("long").alias("label"))
-    stats = pts.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("k")).collect()[0]
-    n, k = int(stats["n"]), int(stats["k"])
+    per_label = pts.groupBy("label").count().collect()
+    labels = sorted(r["label"] for r in per_label if r["label"] is not None)
+    n, k = sum(r["count"] for r in per_label), len(labels)
     if n == 0 or not (2 <= k <= n - 1):
         return {"silhouette": None, "n_points": n, "n_labels": k, "anchors": 0}
-    labels = sorted(r["label"] for r in pts.select("label").distinct().collect())
     order = F.xxhash64(F.col("user_id"), F.lit(seed))
     if sample is not None and n > MAX_ANCHORS:
         chunks = [pts.orderBy(order, "user_id").limit(sample)]

@@ -28,11 +28,11 @@ REPORT_SCHEMA = "status STRING, n_users BIGINT, n_clusters BIGINT, silhouette DO
 
 
 def customer_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(features, scaler, points): z-vectors of all customers, checkpointed once
-    because k-means and silhouette read them many times."""
+    """(features, scaler, points) of all customers, each written once to the
+    shared folder because k-means and silhouette read them many times."""
     t = Tables(spark, tables_dir)
-    feats = fe.customer_features(t.bank_users, t.ledger)
-    scaler = fe.scaler_stats(feats)
+    feats = materialize(fe.customer_features(t.bank_users, t.ledger), "customer_features")
+    scaler = materialize(fe.scaler_stats(feats), "scaler")
     points = materialize(fe.standardized_vectors(feats, scaler), "customer_points")
     return feats, scaler, points
 
