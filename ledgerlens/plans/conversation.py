@@ -69,15 +69,26 @@ def assistant_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assistant_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prompt per non-blank request of a customer; contexts only for the senders."""
     t = Tables(spark, tables_dir)
-    cust = customers(t.bank_users).select(F.col("id").alias("user_id"))
-    return co.assistant_prompts(t.chat_requests, cust, contexts_of(t))
+    view = t.restricted_to(co.answerable(t.chat_requests).select("user_id"))
+    cust = customers(view.bank_users).select(F.col("id").alias("user_id"))
+    return co.assistant_prompts(t.chat_requests, cust, contexts_of(view))
 
 
 def replies_of(t: Tables, generate: co.ReplyFn | None = None, history: DataFrame | None = None) -> DataFrame:
-    """(request_id, user_id, message, prompt, reply, used_fallback) of answered requests."""
-    cust = customers(t.bank_users).select(F.col("id").alias("user_id"))
-    prompts = co.assistant_prompts(t.chat_requests, cust, contexts_of(t, history))
+    """(request_id, user_id, message, prompt, reply, used_fallback) of answered requests.
+
+    Contexts (forecast, offers, transcript) are built only for the senders of
+    the non-blank requests, so the work follows the requests, not the whole
+    customer base.
+    """
+    senders = co.answerable(t.chat_requests).select("user_id")
+    view = t.restricted_to(senders)
+    if history is not None:
+        history = history.join(senders.distinct(), "user_id", "left_semi")
+    cust = customers(view.bank_users).select(F.col("id").alias("user_id"))
+    prompts = co.assistant_prompts(t.chat_requests, cust, contexts_of(view, history))
     fb = co.fallback_replies(t.chat_requests, lo.user_segment(t.bank_users, t.segments))
     return prompts.join(co.generate_replies(prompts, fb, generate), "request_id")
 

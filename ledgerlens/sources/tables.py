@@ -46,3 +46,17 @@ class Tables:
 
     def users(self) -> DataFrame:
         return self.bank_users
+
+    def restricted_to(self, user_ids: DataFrame) -> "Tables":
+        """A view whose per-user tables keep only the ids in ``user_ids`` (column user_id).
+
+        Semi joins, so per-customer work downstream (series, fits, contexts)
+        runs only for those users.
+        """
+        view = Tables(self.spark, self.tables_dir)
+        view._cache.update(self._cache)
+        ids = user_ids.select("user_id").distinct()
+        view._cache["bank_users"] = self.bank_users.join(ids.withColumnRenamed("user_id", "id"), "id", "left_semi")
+        for name in ("ledger", "chat_history"):
+            view._cache[name] = getattr(self, name).join(ids, "user_id", "left_semi")
+        return view
