@@ -72,11 +72,12 @@ def spending_by_category(ledger: DataFrame, n: int | None = 100) -> DataFrame:
 def user_segment(users: DataFrame, segments: DataFrame) -> DataFrame:
     """Segment name and description per user; 'Unknown' and '' when none applies.
 
-    ``segments`` is a fixed-size dimension, so it is broadcast.
+    ``segments`` is a small dimension; Spark broadcasts it by its size
+    estimate (and AQE by its runtime size), or shuffles beyond the threshold.
     """
     seg = segments.select(F.col("id").alias("_sid"), F.col("name").alias("_sname"),
                           F.col("description").alias("_sdesc"))
-    j = users.join(F.broadcast(seg), F.col("cluster_id") == F.col("_sid"), "left")
+    j = users.join(seg, F.col("cluster_id") == F.col("_sid"), "left")
     return j.select("id", "cluster_id",
                     F.coalesce(F.col("_sname"), F.lit(UNKNOWN_SEGMENT)).alias("segment_name"),
                     F.coalesce(F.col("_sdesc"), F.lit("")).alias("segment_description"))

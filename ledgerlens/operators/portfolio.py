@@ -58,7 +58,7 @@ def total_latest_balance(ledger: DataFrame) -> DataFrame:
 
 def segment_counts(users: DataFrame, segments: DataFrame) -> DataFrame:
     """(segment_name, users) over users whose cluster_id names an existing segment."""
-    seg = F.broadcast(segments.select(F.col("id").alias("_sid"), F.col("name").alias("segment_name")))
+    seg = segments.select(F.col("id").alias("_sid"), F.col("name").alias("segment_name"))
     return (users.select("cluster_id").join(seg, F.col("cluster_id") == F.col("_sid"), "inner")
             .groupBy("segment_name").agg(F.count(F.lit(1)).alias("users")))
 

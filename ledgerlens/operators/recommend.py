@@ -16,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.common import DEFAULT_SEGMENTS, UNKNOWN_SEGMENT
+from ledgerlens.functions.common import DEFAULT_SEGMENTS, UNKNOWN_SEGMENT, broadcast_if_small
 
 DIMENSION = 256
 TOP_K = 5
 CHAT_TOP_K = 3
 NEEDS = ("credit", "surplus", "none")
+# Bound on broadcast profile and per-profile tables (segments x needs x k rows).
+MAX_BROADCAST_ROWS = 100_000
 
 # Query phrase per segment name; any other segment uses the fallback phrase.
 SEGMENT_PHRASES = {
@@ -139,7 +141,8 @@ def _has_any(text: Column, words) -> Column:
 def product_eligibility(products: DataFrame, profiles: DataFrame) -> DataFrame:
     """(segment_name, need, product_id) kept by the rule filter.
 
-    A theta join of the fixed-size profile table (broadcast) with the catalogue.
+    A theta join of the small profile table (broadcast after a size check)
+    with the catalogue.
     """
     tags = F.lower(F.coalesce(F.col("tags"), F.lit("")))
     target = F.lower(F.coalesce(F.col("target_cluster"), F.lit("")))
@@ -150,7 +153,8 @@ def product_eligibility(products: DataFrame, profiles: DataFrame) -> DataFrame:
         cond = cond | ((seg == name) & _has_any(tags, words))
     cond = cond | target.contains(F.lower(seg))
     p = products.select(F.col("id").alias("product_id"), "tags", "target_cluster")
-    return (p.join(F.broadcast(profiles.select("segment_name", "need")), cond, "inner")
+    prof = broadcast_if_small(profiles.select("segment_name", "need"), MAX_BROADCAST_ROWS)
+    return (p.join(prof, cond, "inner")
             .select("segment_name", "need", "product_id"))
 
 
@@ -159,7 +163,7 @@ def eligibility_fallback(products: DataFrame, profiles: DataFrame) -> DataFrame:
     elig = product_eligibility(products, profiles)
     empty = profiles.select("segment_name", "need").join(elig.select("segment_name", "need").distinct(),
                                                          ["segment_name", "need"], "left_anti")
-    everything = F.broadcast(empty).crossJoin(products.select(F.col("id").alias("product_id")))
+    everything = empty.crossJoin(products.select(F.col("id").alias("product_id")))
     return (elig.withColumn("fallback", F.lit(False))
             .unionByName(everything.select("segment_name", "need", "product_id", F.lit(True).alias("fallback"))))
 
@@ -173,7 +177,7 @@ def cosine_search(products: DataFrame, profiles: DataFrame) -> DataFrame:
     """Score of every product against every profile query, ranked best first."""
     q = query_vectors(profiles)
     pv = product_vectors(products)
-    scored = F.broadcast(q).crossJoin(pv).select("segment_name", "need", "product_id",
+    scored = broadcast_if_small(q, MAX_BROADCAST_ROWS).crossJoin(pv).select("segment_name", "need", "product_id",
                                                  dot(F.col("qvec"), F.col("embedding")).alias("score"))
     w = Window.partitionBy("segment_name", "need").orderBy(F.col("score").desc(), F.col("product_id").asc())
     return scored.select("*", F.row_number().over(w).cast("int").alias("rank"))
@@ -193,14 +197,14 @@ def recommend_top_k(customer_profiles: DataFrame, products: DataFrame, profiles:
                     k: int = TOP_K) -> DataFrame:
     """Top k products per customer (customer_profiles: user_id, segment_name, need).
 
-    The per-profile table has at most profiles x k rows, so it is broadcast
-    to the customers; the customer side is never shuffled.
+    The per-profile table has at most profiles x k rows; after a size check
+    it is broadcast to the customers, so the customer side is not shuffled.
     """
     top = profile_top_k(products, profiles, k)
     attrs = products.select(F.col("id").alias("product_id"), "name", "category", "interest_rate", "fees",
                             "min_balance", "tags")
-    top = top.join(F.broadcast(attrs), "product_id")
-    return (customer_profiles.join(F.broadcast(top), ["segment_name", "need"])
+    top = top.join(attrs, "product_id")
+    return (customer_profiles.join(broadcast_if_small(top, MAX_BROADCAST_ROWS), ["segment_name", "need"])
             .select("user_id", "rank", "product_id", "name", "category", "interest_rate", "fees", "min_balance",
                     "tags", "score"))
 

@@ -154,7 +154,7 @@ def customer_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     cust = customers(t.bank_users)
     outlook = rp._outlook(t).select("user_id", "current", "final")
     counts = t.ledger.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    seg = F.broadcast(t.segments.select(F.col("id").alias("_sid"), F.col("name").alias("_sname")))
+    seg = t.segments.select(F.col("id").alias("_sid"), F.col("name").alias("_sname"))
     j = (cust.join(seg, F.col("cluster_id") == F.col("_sid"), "left")
          .select(F.col("id").alias("user_id"), "_sname")
          .join(outlook, "user_id", "left").join(counts, "user_id", "left"))
