@@ -38,6 +38,10 @@ def ledger_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def total_customers(users: DataFrame) -> DataFrame:
+    return users.agg(F.count_if(F.col("role") == F.lit("customer")).cast("bigint").alias("total_customers"))
+
+
 def total_transactions(ledger: DataFrame) -> DataFrame:
     return ledger.agg(F.count(F.lit(1)).cast("bigint").alias("total_transactions"))
 
@@ -110,6 +114,8 @@ def health_metrics(users: DataFrame, ledger: DataFrame) -> DataFrame:
     return wide.unpivot([], ["customers", "avg_transaction_value", "total_balance_k"], "metric", "value")
 
 
+TOTAL_CUSTOMERS_SQL = "SELECT CAST(count(*) FILTER (WHERE role = 'customer') AS BIGINT) AS total_customers FROM bank_users"
+
 TOTAL_TRANSACTIONS_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_transactions FROM ledger"
 
 AVG_TRANSACTION_VALUE_SQL = "SELECT coalesce(round(avg(debit), 2), 0.0) AS avg_transaction_value FROM ledger"

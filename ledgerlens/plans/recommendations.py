@@ -45,6 +45,11 @@ def need_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return need_flags_of(Tables(spark, tables_dir))
 
 
+def search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search text of every (segment name, need) profile a customer can carry."""
+    return ro.search_query(ro.with_needs(ro.profile_names(Tables(spark, tables_dir).segments)))
+
+
 def product_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ro.product_text(Tables(spark, tables_dir).bank_products)
 

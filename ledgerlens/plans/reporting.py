@@ -46,6 +46,11 @@ def user_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.user_segment(t.bank_users, t.segments)
 
 
+def total_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of users whose role is exactly 'customer'."""
+    return A.total_customers(Tables(spark, tables_dir).bank_users)
+
+
 def total_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.total_transactions(Tables(spark, tables_dir).ledger)
 
