@@ -18,24 +18,30 @@ from ledgerlens.functions.common import (
 )
 
 
-def ledger_totals(ledger: DataFrame) -> DataFrame:
-    """One row: row count, mean debit (rounded), sum of per-user max and latest balances."""
-    per_user = ledger.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("debit").alias("debit_sum"),
-        F.count("debit").alias("debit_n"),
-        F.max("balance").alias("max_balance"),
-        F.max_by("balance", F.struct("date", "id")).alias("latest_balance"),
-    )
+def ledger_totals(ledger: DataFrame, latest: bool = False) -> DataFrame:
+    """One row: row count, mean debit (rounded), sum of per-user maximum balances.
+
+    With ``latest`` also the sum of per-user latest balances; that needs
+    ``max_by`` over (date, id), which Spark runs as a sort-based aggregate, so
+    it is only computed on request. Without it the pass is hash-aggregated.
+    """
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("debit").alias("debit_sum"), F.count("debit").alias("debit_n"),
+            F.max("balance").alias("max_balance")]
+    if latest:
+        aggs.append(F.max_by("balance", F.struct("date", "id")).alias("latest_balance"))
+    per_user = ledger.groupBy("user_id").agg(*aggs)
     one = per_user.agg(
         F.sum("n").alias("n"), F.sum("debit_sum").alias("debit_sum"), F.sum("debit_n").alias("debit_n"),
-        F.sum("max_balance").alias("max_sum"), F.sum("latest_balance").alias("latest_sum"))
-    return one.select(
+        F.sum("max_balance").alias("max_sum"),
+        *([F.sum("latest_balance").alias("latest_sum")] if latest else []))
+    cols = [
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("total_transactions"),
         F.coalesce(round_money(F.col("debit_sum") / F.col("debit_n")), F.lit(0.0)).alias("avg_transaction_value"),
         F.coalesce(round_money(F.col("max_sum")), F.lit(0.0)).alias("total_balance"),
-        F.coalesce(round_money(F.col("latest_sum")), F.lit(0.0)).alias("total_latest_balance"),
-    )
+    ]
+    if latest:
+        cols.append(F.coalesce(round_money(F.col("latest_sum")), F.lit(0.0)).alias("total_latest_balance"))
+    return one.select(*cols)
 
 
 def total_customers(users: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def test_negative_recency_and_null_debit(small):
 
 def test_portfolio_balances(small):
     _, ledger = small
-    t = po.ledger_totals(ledger).collect()[0]
+    t = po.ledger_totals(ledger, latest=True).collect()[0]
     assert t["total_balance"] == 1210.0  # sum of per-user maxima (1200 + 10)
     assert t["total_latest_balance"] == 710.0  # 700 + 10
     assert t["total_transactions"] == 5
