@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.common import DEFAULT_SEGMENTS, UNKNOWN_SEGMENT, broadcast_if_small
+from ledgerlens.session import materialize
 
 DIMENSION = 256
 TOP_K = 5
@@ -184,13 +185,17 @@ def cosine_search(products: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def profile_top_k(products: DataFrame, profiles: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Best k candidates per profile: (segment_name, need, rank, product_id, score)."""
+    """Best k candidates per profile: (segment_name, need, rank, product_id, score).
+
+    Written once to the shared folder: it is small, read by every customer
+    join, and its size check then reads a finished table.
+    """
     cand = eligibility_fallback(products, profiles).select("segment_name", "need", "product_id")
     scores = cosine_search(products, profiles).select("segment_name", "need", "product_id", "score")
     j = cand.join(scores, ["segment_name", "need", "product_id"])
     w = Window.partitionBy("segment_name", "need").orderBy(F.col("score").desc(), F.col("product_id").asc())
-    return (j.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-            .select("segment_name", "need", "rank", "product_id", "score"))
+    return materialize(j.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+                       .select("segment_name", "need", "rank", "product_id", "score"), "profile_top_k")
 
 
 def recommend_top_k(customer_profiles: DataFrame, products: DataFrame, profiles: DataFrame,
