@@ -69,6 +69,17 @@ def fit_balance_models(spark: SparkSession, tables_dir: str, model_dir: str | No
     return spark.read.parquet(snapshots.write_version(models, table))
 
 
+def forecast_from_models(spark: SparkSession, tables_dir: str, models: DataFrame) -> DataFrame:
+    """Daily predictions of stored models, dated from each customer's newest ledger day.
+
+    Models are not refitted: a model fitted on an older ledger keeps its
+    values and is re-dated; ``model_age_days`` says how many days it lags.
+    """
+    t = Tables(spark, tables_dir)
+    series = fo.customer_series(t.bank_users, t.ledger)
+    return fo.forecast_rows(fo.forecasts_from_models(models, series))
+
+
 def forecast_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30 daily predictions per modelled customer."""
     _, _, fc = _fresh(spark, tables_dir)

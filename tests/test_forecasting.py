@@ -96,3 +96,15 @@ def test_trend_alerts_and_summaries(spark):
             assert not any(w in s.lower() for w in ("decreasing", "drop", "low", "warning"))
     assert "800.00" in out[1]["summary"] and "66.7" in out[1]["summary"]
     assert out[1]["low_day"] == dt.date(2024, 5, 3)
+
+
+def test_stale_models_are_redated_not_refitted(spark):
+    old = _ledger(spark, [(d, 500.0 + d) for d in range(20)])
+    new = old.union(_ledger(spark, [(d, 900.0) for d in range(20, 25)]).withColumn("id", F.col("id") + 100))
+    models = fo.model_table(fo.fit_and_forecast(fo.balance_series(fo.daily_balance_filled(old))))
+    fresh_from_old = fo.fit_and_forecast(fo.balance_series(fo.daily_balance_filled(old))).collect()[0]
+    rows = fo.forecast_rows(fo.forecasts_from_models(
+        models, fo.balance_series(fo.daily_balance_filled(new)))).orderBy("step").collect()
+    assert {r["model_age_days"] for r in rows} == {5}
+    assert rows[0]["day"] == dt.date(2024, 3, 26)  # the day after the newest ledger day
+    assert [r["value"] for r in rows] == pytest.approx(fresh_from_old["values"])
