@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,15 +38,19 @@ def local_session(app: str = "ledgerlens", cores: int | str = "*", shuffle_parti
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs write model tables and snapshots under it, and cut lineage with
-    ``checkpoint()``. It must be set on the session (a cluster names a
-    shared filesystem there).
+    Jobs write model tables and snapshots under it and cut lineage there.
+    A cluster must name a shared filesystem folder; only a local-mode session
+    without the setting gets a fresh folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        # a single-machine session: its own fresh folder is shared by all its tasks
+        path = tempfile.mkdtemp(prefix="ledgerlens-checkpoint-")
+        spark.sparkContext.setCheckpointDir(path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
