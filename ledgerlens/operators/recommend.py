@@ -95,9 +95,35 @@ def dot(a: Column, b: Column) -> Column:
                        lambda acc, v: acc + v)
 
 
-def product_vectors(products: DataFrame) -> DataFrame:
-    """(product_id, embedding): unit-length term vector per product."""
-    tv = term_vectors(product_text(products), ["product_id"])
+def encoded_vectors(df: DataFrame, keys: list[str], encode, dim: int, text: str = "text") -> DataFrame:
+    """(keys..., vector array<float>, norm double) from a caller's text encoder.
+
+    ``encode`` maps a pandas Series of texts to an (n, dim) array; it runs on
+    executors over Arrow batches, so a model is loaded once per task, not per row.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            vecs = np.asarray(encode(pdf[text]), dtype=np.float32).reshape(len(pdf), dim)
+            out = pdf[keys].reset_index(drop=True)
+            out["vector"] = list(vecs)
+            out["norm"] = np.sqrt((vecs.astype(np.float64) ** 2).sum(axis=1))
+            yield out
+
+    schema = df.select(*keys).schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    return df.select(*keys, text).mapInPandas(run, f"{schema}, vector array<float>, norm double")
+
+
+def product_vectors(products: DataFrame, encode=None, dim: int = DIMENSION) -> DataFrame:
+    """(product_id, embedding): unit-length vector per product.
+
+    Hashed term counts by default; ``encode`` (with its ``dim``) plugs in a
+    caller's text encoder instead.
+    """
+    texts = product_text(products)
+    tv = term_vectors(texts, ["product_id"]) if encode is None else encoded_vectors(texts, ["product_id"], encode, dim)
     return tv.select("product_id", unit(F.col("vector"), F.col("norm")).alias("embedding"))
 
 

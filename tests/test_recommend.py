@@ -120,3 +120,17 @@ def test_unit_vectors(spark, seed):
     empty = spark.createDataFrame([(1, "x", "y", "", None, None, None, None, None)], PRODUCTS)
     vec = ro.product_vectors(empty.withColumn("name", F.lit("!!")).withColumn("category", F.lit("?"))).collect()
     assert set(vec[0]["embedding"]) == {0.0}
+
+
+def test_caller_encoder_replaces_hashing(spark, seed):
+    import numpy as np
+
+    def letters(texts):
+        # a toy encoder made up for the test: counts of a, e and s
+        return np.array([[t.lower().count(c) for c in "aes"] for t in texts], dtype=float)
+
+    got = {r["product_id"]: r["embedding"] for r in ro.product_vectors(seed, letters, 3).collect()}
+    for pid, name, cat, desc, tags, *_ in SEED:
+        text = " ".join(x for x in (name, cat, desc, tags) if x)
+        v = np.array([text.lower().count(c) for c in "aes"], dtype=float)
+        assert got[pid] == pytest.approx(list(v / np.linalg.norm(v)), abs=1e-6)

@@ -81,3 +81,15 @@ def test_writeback_and_upsert(spark):
     assert sorted(r["id"] for r in once.collect()) == [0, 1, 2, 3, 9]
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.filter(F.col("id") == 1).collect()[0]["name"] == "Custom"
+
+
+def test_exact_silhouette_over_several_anchor_chunks(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(150, len(FEATURE_NAMES)))
+    lab = np.arange(150) % 3
+    monkeypatch.setattr(so, "MAX_ANCHORS", 40)  # forces four or more passes
+    r = so.silhouette(_points(spark, x, lab), "label")
+    assert r["anchors"] == 150
+    assert r["silhouette"] == pytest.approx(brute_silhouette(x, lab), abs=1e-9)
+    sampled = so.silhouette(_points(spark, x, lab), "label", sample=60)
+    assert sampled["anchors"] == 60 and abs(sampled["silhouette"] - r["silhouette"]) < 0.2
