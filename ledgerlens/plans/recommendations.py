@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from ledgerlens.session import run_dir, shared_dir
 from ledgerlens.sources import Tables
 from ledgerlens.sources import snapshots
 
+log = logging.getLogger(__name__)
+
 
 def _outlook(t: Tables) -> DataFrame:
     series = fo.customer_series(t.bank_users, t.ledger)
@@ -74,7 +78,12 @@ def _write_vectors(spark: SparkSession, tables_dir: str, model_dir: str) -> tupl
 
 def product_vectors(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Unit-length product vectors, stored as a table; logs count and dimension."""
-    vec, _ = _write_vectors(spark, tables_dir, model_dir or run_dir(spark, "models"))
+    vec, path = _write_vectors(spark, tables_dir, model_dir or run_dir(spark, "models"))
+    n = vec.count()
+    if n == 0:
+        log.error("no products: the product vector table at %s is empty", path)
+    else:
+        log.info("stored %d product vectors of dimension %d at %s", n, ro.DIMENSION, path)
     return vec
 
 
