@@ -289,3 +289,58 @@ UNION ALL
 SELECT pro.segment_name, pro.need, p.id, true FROM pro CROSS JOIN bank_products p
 WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.segment_name = pro.segment_name AND e.need = pro.need)
 """
+
+_PROFILE_QUERIES_SQL = " UNION ALL ".join(
+    f"SELECT '{seg}' AS segment_name, '{need}' AS need, "
+    f"'{' '.join(x for x in (SEGMENT_PHRASES.get(seg, FALLBACK_PHRASE), NEED_PHRASES.get(need)) if x)}' AS text"
+    for seg in [n for _, n in DEFAULT_SEGMENTS] + [UNKNOWN_SEGMENT] for need in NEEDS)
+
+_TEXTS_SQL = f"""
+    SELECT 'product' AS source, id, concat_ws(' ', name, category, description, nullif(tags, '')) AS text
+    FROM bank_products
+    UNION ALL
+    SELECT 'query', row_number() OVER (ORDER BY text), text FROM (SELECT DISTINCT text FROM ({_PROFILE_QUERIES_SQL}))
+"""
+
+_VECTORS_SQL = """
+    tok AS (SELECT source, id, unnest(regexp_split_to_array(lower(text), '[^\\p{{L}}\\p{{Nd}}]+')) AS tok FROM t),
+    cnt AS (SELECT source, id, CAST(('0x' || substr(md5(tok), 1, 8))::BIGINT % 256 AS INTEGER) AS b, count(*) AS n
+            FROM tok WHERE tok <> '' GROUP BY ALL),
+    m AS (SELECT t.source, t.id, map_from_entries(list((cnt.b, cnt.n)) FILTER (WHERE cnt.b IS NOT NULL)) AS m
+          FROM t LEFT JOIN cnt ON t.source = cnt.source AND t.id = cnt.id GROUP BY t.source, t.id),
+    v AS (SELECT source, id,
+                 list_transform(range(256), lambda i: CAST(coalesce(element_at(m, i)[1], 0) AS FLOAT)) AS vector
+          FROM m)
+"""
+
+EMBED_TEXT_SQL = f"""
+WITH t AS ({_TEXTS_SQL}), {_VECTORS_SQL.format()}
+SELECT source, CAST(id AS BIGINT) AS id, vector FROM v
+"""
+
+_UNIT_SQL = """
+    u AS (SELECT source, id, sqrt(list_sum(list_transform(vector, lambda x: CAST(x AS DOUBLE) * x))) AS norm, vector FROM v),
+    e AS (SELECT source, id, list_transform(vector, lambda x: CAST(CASE WHEN norm > 0 THEN x / norm ELSE 0 END AS FLOAT))
+                 AS embedding FROM u)
+"""
+
+PRODUCT_VECTORS_SQL = f"""
+WITH t AS ({_TEXTS_SQL}), {_VECTORS_SQL.format()}, {_UNIT_SQL}
+SELECT CAST(id AS BIGINT) AS product_id, embedding FROM e WHERE source = 'product'
+"""
+
+COSINE_SEARCH_SQL = f"""
+WITH t AS (SELECT 'product' AS source, id, concat_ws(' ', name, category, description, nullif(tags, '')) AS text
+           FROM bank_products
+           UNION ALL
+           SELECT segment_name || '|' || need, 0, text FROM ({_PROFILE_QUERIES_SQL})),
+{_VECTORS_SQL.format()}, {_UNIT_SQL},
+s AS (SELECT split_part(q.source, '|', 1) AS segment_name, split_part(q.source, '|', 2) AS need,
+             CAST(p.id AS BIGINT) AS product_id,
+             list_sum(list_transform(range(256), lambda i: CAST(q.embedding[i + 1] AS DOUBLE) * p.embedding[i + 1]))
+               AS score
+      FROM e q JOIN e p ON q.source <> 'product' AND p.source = 'product')
+SELECT segment_name, need, product_id, score,
+       CAST(row_number() OVER (PARTITION BY segment_name, need ORDER BY score DESC, product_id) AS INTEGER) AS rank
+FROM s
+"""

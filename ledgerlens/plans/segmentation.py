@@ -158,3 +158,14 @@ def segment_drift(spark: SparkSession, tables_dir: str, predicted: DataFrame) ->
     j = cust.join(predicted.select("user_id", F.col("cluster_id").alias("predicted_cluster_id")), "user_id", "left")
     return j.groupBy("stored_cluster_id", "predicted_cluster_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"))
+
+
+SEGMENT_PROFILE_REPORT_SQL = f"""
+WITH f AS ({fe.CUSTOMER_FEATURES_SQL}),
+s AS (SELECT u.id, coalesce(g.name, 'Unknown') AS segment_name
+      FROM bank_users u LEFT JOIN segments g ON u.cluster_id = g.id WHERE u.role = 'customer')
+SELECT segment_name, CAST(count(*) AS BIGINT) AS customers, avg(recency) AS recency, avg(frequency) AS frequency,
+       avg(monetary) AS monetary, avg(avg_transaction) AS avg_transaction, avg(balance_std) AS balance_std,
+       avg(weekday_ratio) AS weekday_ratio
+FROM f JOIN s ON f.user_id = s.id GROUP BY segment_name
+"""
