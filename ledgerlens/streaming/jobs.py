@@ -103,17 +103,18 @@ def read_low_balance_watch(spark: SparkSession, sink_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- statement files
 
 def start_statement_ingest(lines_stream: DataFrame, tables_dir: str, store_dir: str, checkpoint_dir: str,
-                           available_now: bool = False) -> StreamingQuery:
+                           available_now: bool = False, users: DataFrame | None = None) -> StreamingQuery:
     """Ingest statement files as they land (each file arrives whole in one batch).
 
     Each batch runs the batch ingest rules on its lines against the ledger
     append store; files already in the ledger are skipped, so a replayed
     batch or a restart loads nothing twice. Rejected files are recorded with
-    their reason in the store's per-file status table.
+    their reason in the store's per-file status table. ``users`` overrides
+    the users table of ``tables_dir`` when owners come from elsewhere.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ip.ingest_lines(spark, tables_dir, batch, store_dir)
+        ip.ingest_lines(spark, tables_dir, batch, store_dir, users)
 
     w = lines_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")

@@ -44,3 +44,30 @@ def test_daily_spend_stream_equals_batch(spark, sf_dir, tmp_path):
         (F.abs(got["debit"] - want["debit"]) > 1e-6) | (got["rows"] != want["rows"]) | got["rows"].isNull()
         | want["rows"].isNull())
     assert diff.count() == 0
+
+
+def test_statement_stream_survives_restarts(spark, sf_dir, tmp_path):
+    from test_ingest import FILES, LINES, USERS
+
+    from ledgerlens.plans import ingest as ingest_plan
+
+    users_rows = [(i, f"user_{i}", f"{i}@x", "customer", None, None, None) for i in range(1, 11)]
+    users = spark.createDataFrame(users_rows, USERS)
+    rows = [(f, i + 1, line) for f, lines in FILES.items() for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, LINES)
+    landing, store, ckpt = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+    first = ["user_1.csv", "user_3.csv", "nobody.csv"]
+    lines.filter(F.col("file_name").isin(first)).coalesce(1).write.mode("append").parquet(landing)
+
+    def run_once():
+        stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        jobs.start_statement_ingest(stream, sf_dir, store, ckpt, available_now=True, users=users).awaitTermination()
+
+    run_once()
+    run_once()  # a restart with nothing new loads nothing
+    assert ingest_plan.store_rows(spark, store).count() == 2
+    lines.filter(~F.col("file_name").isin(first)).coalesce(1).write.mode("append").parquet(landing)
+    lines.filter(F.col("file_name") == "user_1.csv").coalesce(1).write.mode("append").parquet(landing)  # repeat delivery
+    run_once()
+    got = ingest_plan.store_rows(spark, store).groupBy("source_file").count().collect()
+    assert {r["source_file"]: r["count"] for r in got} == {"user_1.csv": 2, "User_2.csv": 2}
