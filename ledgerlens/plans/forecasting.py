@@ -1,12 +1,14 @@
 """Forecast jobs: daily series, per-customer balance models, outlook and reports.
 
-Model tables are written as snapshots under a model folder (by default
-``<spark.checkpoint.dir>/ledgerlens/models``); training replaces the models of
-retrained customers and keeps the others.
+Model tables are written as snapshots under a model folder (by default one
+per tables folder under ``<spark.checkpoint.dir>/ledgerlens/models``);
+training replaces the models of retrained customers and keeps the others.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ from ledgerlens.sources import Tables
 from ledgerlens.sources import snapshots
 
 
-def default_model_dir(spark: SparkSession) -> str:
-    return f"{shared_dir(spark)}/ledgerlens/models"
+def default_model_dir(spark: SparkSession, tables_dir: str | None = None) -> str:
+    """Model folder of a tables folder: models of different data never mix."""
+    key = hashlib.sha1((tables_dir or "").rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/ledgerlens/models/{key}"
 
 
 def _fresh(spark: SparkSession, tables_dir: str):
@@ -53,7 +57,7 @@ def train_forecasters(spark: SparkSession, tables_dir: str, model_dir: str | Non
     """
     _, _, fc = _fresh(spark, tables_dir)
     models = fo.model_table(fc)
-    table = f"{(model_dir or default_model_dir(spark)).rstrip('/')}/forecast"
+    table = f"{(model_dir or default_model_dir(spark, tables_dir)).rstrip('/')}/forecast"
     prev = snapshots.read_latest(spark, table)
     if prev is not None:
         models = models.unionByName(prev.join(models.select("user_id"), "user_id", "left_anti"))

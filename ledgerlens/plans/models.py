@@ -25,7 +25,7 @@ STATUS_SCHEMA = "model STRING, status STRING, rows BIGINT"
 
 def refresh_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Rebuild every model table from the stored tables; one status row per model."""
-    model_dir = model_dir or fp.default_model_dir(spark)
+    model_dir = model_dir or fp.default_model_dir(spark, tables_dir)
     results = []
     try:
         report = sp.segmentation_training(spark, tables_dir, model_dir).collect()[0]
