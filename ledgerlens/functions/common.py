@@ -60,10 +60,26 @@ def as_of_literal(as_of: _dt.datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{as_of.strftime('%Y-%m-%d %H:%M:%S.%f')}'")
 
 
+def ntz_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, read as wall-clock time.
+
+    Built from the date and time fields, so no session time zone (and no
+    daylight-saving shift) takes part.
+    """
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * 1_000_000
+    seconds = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return days * MICROS_PER_DAY + clock + seconds
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Elapsed microseconds from ``start`` to ``end`` (TIMESTAMP_NTZ), zone-free."""
+    return ntz_micros(end) - ntz_micros(start)
+
+
 def whole_days_between(start: Column, end: Column) -> Column:
     """floor((end - start) / 24 h) on exact elapsed time, not calendar midnights."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return F.floor(micros / F.lit(float(MICROS_PER_DAY))).cast("bigint")
+    return F.floor(micros_between(start, end) / F.lit(float(MICROS_PER_DAY))).cast("bigint")
 
 
 def round_money(c: Column, places: int = 2) -> Column:

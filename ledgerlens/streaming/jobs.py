@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.functions.common import micros_between
 from ledgerlens.operators import conversation as co
 from ledgerlens.plans import conversation as cp
 from ledgerlens.plans import ingest as ip
@@ -69,7 +70,7 @@ def read_daily_spend(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def late_rows_stream(ledger_stream: DataFrame, hours: int = LATE_HOURS) -> DataFrame:
     """Stateless: rows loaded more than ``hours`` after their booking time."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("date"), F.col("loaded_at")) / F.lit(3_600_000_000.0)
+    delay = micros_between(F.col("date"), F.col("loaded_at")) / F.lit(3_600_000_000.0)
     return (ledger_stream.select("id", "user_id", "date", "loaded_at", delay.alias("delay_hours"))
             .filter(F.col("delay_hours") > hours))
 
