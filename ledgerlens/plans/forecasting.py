@@ -26,11 +26,38 @@ def default_model_dir(spark: SparkSession, tables_dir: str | None = None) -> str
     return f"{shared_dir(spark)}/ledgerlens/models/{key}"
 
 
+# Version of the fit's definition; part of the stored-fit key.
+FIT_VERSION = "hw-grid-1"
+
+
+def fitted_forecasts(t: Tables) -> DataFrame:
+    """Fitted forecasts (``fit_and_forecast`` rows) of every customer of ``t``.
+
+    The result is stored once per input snapshot under the shared folder,
+    keyed by the users and ledger input files (path, size, modification
+    time): jobs that need forecasts reuse one fit instead of re-scanning the
+    ledger, and any change to the inputs gives a new key. Restricted views
+    are fitted directly.
+    """
+    series = fo.customer_series(t.bank_users, t.ledger)
+    if t.restricted:
+        return fo.fit_and_forecast(series)
+    spark = t.spark
+    key = snapshots.input_fingerprint(spark, t.bank_users, t.ledger)
+    table = f"{shared_dir(spark)}/ledgerlens/fitted/{FIT_VERSION}-{key}"
+    stored = snapshots.read_latest(spark, table)
+    if stored is not None:
+        return stored
+    fitted = fo.fit_and_forecast(series)
+    snapshots.write_version(fitted, table)
+    return snapshots.read_latest(spark, table)
+
+
 def _fresh(spark: SparkSession, tables_dir: str):
-    """(tables, customer series, fitted forecasts) computed from the current ledger."""
+    """(tables, customer series, fitted forecasts) of the current ledger."""
     t = Tables(spark, tables_dir)
     series = fo.customer_series(t.bank_users, t.ledger)
-    return t, series, fo.fit_and_forecast(series)
+    return t, series, fitted_forecasts(t)
 
 
 def daily_closing_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,8 +94,7 @@ def train_forecasters(spark: SparkSession, tables_dir: str, model_dir: str | Non
 
 def fit_balance_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit one Holt-Winters model per eligible customer and store the model table."""
-    t = Tables(spark, tables_dir)
-    models = fo.fit_balance_models(t.bank_users, t.ledger)
+    models = fo.model_table(fitted_forecasts(Tables(spark, tables_dir)))
     table = f"{(model_dir or run_dir(spark, 'models')).rstrip('/')}/forecast"
     return spark.read.parquet(snapshots.write_version(models, table))
 

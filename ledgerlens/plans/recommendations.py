@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 
 
 def _outlook(t: Tables) -> DataFrame:
-    series = fo.customer_series(t.bank_users, t.ledger)
-    return fo.forecast_outlook(fo.fit_and_forecast(series))
+    from ledgerlens.plans.forecasting import fitted_forecasts
+    return fo.forecast_outlook(fitted_forecasts(t))
 
 
 def need_flags_of(t: Tables, outlook: DataFrame | None = None) -> DataFrame:

@@ -60,11 +60,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomically move a folder this job wrote (a single filesystem rename)."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    parent = d.getParent()
-    if not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
+def input_fingerprint(spark: SparkSession, *frames: DataFrame) -> str:
+    """A key for the exact input files of ``frames``: path, size and modification time.
+
+    Any rewrite, append or removal of an input file changes the key.
+    """
+    import hashlib
+
+    h = hashlib.sha1()
+    for df in frames:
+        for f in sorted(df.inputFiles()):
+            fs, p = _fs(spark, f)
+            st = fs.getFileStatus(p)
+            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+        h.update(b"--\n")
+    return h.hexdigest()[:24]

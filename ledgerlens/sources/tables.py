@@ -35,6 +35,7 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.restricted = False
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -55,6 +56,7 @@ class Tables:
         """
         view = Tables(self.spark, self.tables_dir)
         view._cache.update(self._cache)
+        view.restricted = True
         ids = user_ids.select("user_id").distinct()
         view._cache["bank_users"] = self.bank_users.join(ids.withColumnRenamed("user_id", "id"), "id", "left_semi")
         for name in ("ledger", "chat_history"):
