@@ -37,14 +37,18 @@ def fitted_forecasts(t: Tables) -> DataFrame:
     keyed by the users and ledger input files (path, size, modification
     time): jobs that need forecasts reuse one fit instead of re-scanning the
     ledger, and any change to the inputs gives a new key. Restricted views
-    are fitted directly.
+    and tables replaced by other DataFrames are fitted directly.
     """
     series = fo.customer_series(t.bank_users, t.ledger)
-    if t.restricted:
+    if t.restricted and t.parent is not None and t.user_ids is not None:
+        stored = _stored_fit(t.parent)
+        if stored is not None:  # forecasts are per customer, so a filter of the full fit is exact
+            return stored.join(t.user_ids, "user_id", "left_semi")
+        return fo.fit_and_forecast(series)
+    table = _fit_table(t)
+    if table is None:
         return fo.fit_and_forecast(series)
     spark = t.spark
-    key = snapshots.input_fingerprint(spark, t.bank_users, t.ledger)
-    table = f"{shared_dir(spark)}/ledgerlens/fitted/{FIT_VERSION}-{key}"
     stored = snapshots.read_latest(spark, table)
     if stored is not None:
         return stored
@@ -53,6 +57,20 @@ def fitted_forecasts(t: Tables) -> DataFrame:
     return snapshots.read_latest(spark, table)
 
 
+def _fit_table(t: Tables) -> str | None:
+    """Folder of the stored fit of plain, file-backed tables; None otherwise."""
+    plain = t.is_plain("bank_users") and t.is_plain("ledger")
+    if not plain or not t.bank_users.inputFiles() or not t.ledger.inputFiles():
+        return None
+    key = snapshots.input_fingerprint(t.spark, t.bank_users, t.ledger)
+    return f"{shared_dir(t.spark)}/ledgerlens/fitted/{FIT_VERSION}-{key}"
+
+
+def _stored_fit(t: Tables) -> DataFrame | None:
+    table = _fit_table(t)
+    return snapshots.read_latest(t.spark, table) if table else None
+
+
 def _fresh(spark: SparkSession, tables_dir: str):
     """(tables, customer series, fitted forecasts) of the current ledger."""
     t = Tables(spark, tables_dir)
