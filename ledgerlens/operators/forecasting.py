@@ -317,7 +317,9 @@ def backtest(series: DataFrame, holdout: int = 7, min_days: int = 21) -> DataFra
     pred = forecast_values(F.col("f.level"), F.col("f.slope"), F.col("f.season"), holdout)
     errs = F.zip_with(pred, F.col("actual"), lambda p, a: p - a)
     with_err = fitted.select("user_id", errs.alias("err"))
-    total = lambda arr: F.aggregate(arr, F.lit(0.0), lambda a, x: a + x)
+    def total(arr):
+        return F.aggregate(arr, F.lit(0.0), lambda a, x: a + x)
+
     return with_err.select(
         "user_id",
         (total(F.transform("err", lambda x: F.abs(x))) / holdout).alias("mae"),

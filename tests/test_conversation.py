@@ -21,7 +21,9 @@ def _history(spark, counts):
 def test_transcript_takes_oldest_three_of_newest_five(spark):
     h = _history(spark, {1: 2, 2: 4, 3: 7})
     got = {r["user_id"]: r["transcript"] for r in co.chat_transcript(h).collect()}
-    pick = lambda t: [line[6:] for line in t.split("\n") if line.startswith("User: ")]
+    def pick(t):
+        return [line[6:] for line in t.split("\n") if line.startswith("User: ")]
+
     assert pick(got[1]) == ["m1", "m2"]
     assert pick(got[2]) == ["m1", "m2", "m3"]
     assert pick(got[3]) == ["m3", "m4", "m5"]
