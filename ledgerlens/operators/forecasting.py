@@ -26,14 +26,18 @@ Model (additive trend and season, period 7):
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.common import customers, round_money
 from ledgerlens.session import materialize
 
+
 SEASON = 7
 MIN_DAYS = 7
 SEASONAL_DAYS = 14
@@ -355,3 +359,8 @@ SELECT user_id, first_day, last_day, n_days,
        n_days >= 7 AS eligible
 FROM j
 """
+
+
+# Functions of this module run inside Spark tasks; ship them by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,12 +13,16 @@ first 8 hex digits of its MD5 modulo 256.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.common import DEFAULT_SEGMENTS, UNKNOWN_SEGMENT, broadcast_if_small
 from ledgerlens.session import materialize
 
+
 DIMENSION = 256
 TOP_K = 5
 CHAT_TOP_K = 3
@@ -344,3 +348,8 @@ SELECT segment_name, need, product_id, score,
        CAST(row_number() OVER (PARTITION BY segment_name, need ORDER BY score DESC, product_id) AS INTEGER) AS rank
 FROM s
 """
+
+
+# Functions of this module run inside Spark tasks; ship them by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,14 +14,17 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.common import DEFAULT_SEGMENTS, DEFAULT_SEGMENT_DESCRIPTIONS, FEATURE_NAMES
 
+
 K = 4
 SEED = 42
 FREQUENCY_POS = FEATURE_NAMES.index("frequency")
@@ -280,3 +283,8 @@ SELECT d.id, d.name, d.description FROM (VALUES
   (3, 'New/Infrequent Users', 'Few or recent transactions.')) AS d(id, name, description)
 WHERE d.id NOT IN (SELECT id FROM segments)
 """
+
+
+# Functions of this module run inside Spark tasks; ship them by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
