@@ -1,0 +1,34 @@
+"""Connected components of a graph given as edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.session import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the undirected ``edges`` (a, b); a component is its smallest node.
+
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours to its smallest one, then its smaller neighbours likewise. The
+    number of edges never grows, and the number of passes grows with the
+    logarithm of the longest path. Each pass is written to the shared folder.
+    """
+    edges = materialize(edges.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                        .distinct(), "components")
+    before = None
+    while True:
+        both = edges.select("a", "b").union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = (both.filter("b > a").join(least, "a").select(F.col("m").alias("a"), "b").distinct())
+        least = large.groupBy("b").agg(F.min("a").alias("m"))
+        small = (large.join(least, "b").select(F.col("m").alias("a"), F.explode(F.array("a", "b")).alias("b"))
+                 .filter("a <> b").distinct())
+        edges = materialize(small, "components")
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return edges.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
+                edges.select("a", "a").distinct())
+        before = now
