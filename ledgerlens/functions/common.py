@@ -108,14 +108,3 @@ def default_segment_name(cluster_id: Column, otherwise: str) -> Column:
 def trim_whitespace(c: Column) -> Column:
     """Strip leading and trailing Unicode white space (not only ASCII blanks)."""
     return F.regexp_replace(c, r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$", "")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The size check is one small job that stops after ``max_rows + 1`` rows;
-    beyond the bound the planner falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

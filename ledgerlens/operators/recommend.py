@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.common import DEFAULT_SEGMENTS, UNKNOWN_SEGMENT, broadcast_if_small
+from ledgerlens.functions.common import DEFAULT_SEGMENTS, UNKNOWN_SEGMENT
 from ledgerlens.session import materialize
 
 
@@ -27,8 +27,6 @@ DIMENSION = 256
 TOP_K = 5
 CHAT_TOP_K = 3
 NEEDS = ("credit", "surplus", "none")
-# Bound on broadcast profile and per-profile tables (segments x needs x k rows).
-MAX_BROADCAST_ROWS = 100_000
 
 # Query phrase per segment name; any other segment uses the fallback phrase.
 SEGMENT_PHRASES = {
@@ -172,8 +170,8 @@ def _has_any(text: Column, words) -> Column:
 def product_eligibility(products: DataFrame, profiles: DataFrame) -> DataFrame:
     """(segment_name, need, product_id) kept by the rule filter.
 
-    A theta join of the small profile table (broadcast after a size check)
-    with the catalogue.
+    A theta join of the small profile table with the catalogue; the planner
+    broadcasts the smaller side by its size in bytes.
     """
     tags = F.lower(F.coalesce(F.col("tags"), F.lit("")))
     target = F.lower(F.coalesce(F.col("target_cluster"), F.lit("")))
@@ -184,7 +182,7 @@ def product_eligibility(products: DataFrame, profiles: DataFrame) -> DataFrame:
         cond = cond | ((seg == name) & _has_any(tags, words))
     cond = cond | target.contains(F.lower(seg))
     p = products.select(F.col("id").alias("product_id"), "tags", "target_cluster")
-    prof = broadcast_if_small(profiles.select("segment_name", "need"), MAX_BROADCAST_ROWS)
+    prof = profiles.select("segment_name", "need")
     return (p.join(prof, cond, "inner")
             .select("segment_name", "need", "product_id"))
 
@@ -208,8 +206,8 @@ def cosine_search(products: DataFrame, profiles: DataFrame) -> DataFrame:
     """Score of every product against every profile query, ranked best first."""
     q = query_vectors(profiles)
     pv = product_vectors(products)
-    scored = broadcast_if_small(q, MAX_BROADCAST_ROWS).crossJoin(pv).select("segment_name", "need", "product_id",
-                                                 dot(F.col("qvec"), F.col("embedding")).alias("score"))
+    scored = q.crossJoin(pv).select("segment_name", "need", "product_id",
+                                  dot(F.col("qvec"), F.col("embedding")).alias("score"))
     w = Window.partitionBy("segment_name", "need").orderBy(F.col("score").desc(), F.col("product_id").asc())
     return scored.select("*", F.row_number().over(w).cast("int").alias("rank"))
 
@@ -218,7 +216,7 @@ def profile_top_k(products: DataFrame, profiles: DataFrame, k: int = TOP_K) -> D
     """Best k candidates per profile: (segment_name, need, rank, product_id, score).
 
     Written once to the shared folder: it is small, read by every customer
-    join, and its size check then reads a finished table.
+    join, and the planner knows the size of a finished table.
     """
     cand = eligibility_fallback(products, profiles).select("segment_name", "need", "product_id")
     scores = cosine_search(products, profiles).select("segment_name", "need", "product_id", "score")
@@ -232,14 +230,14 @@ def recommend_top_k(customer_profiles: DataFrame, products: DataFrame, profiles:
                     k: int = TOP_K) -> DataFrame:
     """Top k products per customer (customer_profiles: user_id, segment_name, need).
 
-    The per-profile table has at most profiles x k rows; after a size check
-    it is broadcast to the customers, so the customer side is not shuffled.
+    The per-profile table has at most profiles x k rows. Below the planner's
+    broadcast threshold the customer side is not shuffled.
     """
     top = profile_top_k(products, profiles, k)
     attrs = products.select(F.col("id").alias("product_id"), "name", "category", "interest_rate", "fees",
                             "min_balance", "tags")
     top = top.join(attrs, "product_id")
-    return (customer_profiles.join(broadcast_if_small(top, MAX_BROADCAST_ROWS), ["segment_name", "need"])
+    return (customer_profiles.join(top, ["segment_name", "need"])
             .select("user_id", "rank", "product_id", "name", "category", "interest_rate", "fees", "min_balance",
                     "tags", "score"))
 

@@ -30,7 +30,9 @@ SEED = 42
 FREQUENCY_POS = FEATURE_NAMES.index("frequency")
 MONETARY_POS = FEATURE_NAMES.index("monetary")
 MAX_ANCHORS = 10_000
-SAMPLED_ANCHORS = 5_000
+SAMPLED_ANCHORS = 10_000
+# How far a center may lie from its members' mean, per coordinate.
+MEAN_TOLERANCE = 1e-9
 
 
 # ---------------------------------------------------------------- geometry
@@ -80,68 +82,62 @@ def lloyd_step(points: DataFrame, centers: list[list[float]], dim: int = len(FEA
     return {r["cluster_id"]: [r[f"c{i}"] for i in range(dim)] for r in rows}
 
 
-def kmeans_fit(points: DataFrame, k: int = K, seed: int = SEED, max_polish: int = 100) -> tuple[list[list[float]], DataFrame]:
+def kmeans_fit(points: DataFrame, k: int = K, seed: int = SEED) -> tuple[list[list[float]], DataFrame]:
     """Fit k-means on ``points`` (user_id, z array<double>).
 
-    The points are persisted during the fit (they are re-readable from the
-    folder they were written to if an executor is lost).
-    MLlib ``KMeans`` (k-means|| start) gets close; Lloyd steps then run until
-    the member means equal the centers, which makes the labelling a fixed
-    point (same assignment under the final centers). Empty clusters are dropped.
+    With at most ``k`` distinct points these are the centers. Otherwise MLlib
+    ``KMeans`` (k-means|| start) gets close, and Lloyd steps run until every
+    center is the mean of its members within ``MEAN_TOLERANCE``. Each step
+    lowers the total distance, so they end. Empty clusters are dropped.
     Returns (centers, labelled) where ``labelled`` has user_id, z, cluster_id, d2.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    cached = points.persist()
+    few = [list(r["z"]) for r in points.select("z").distinct().limit(k + 1).collect()]
+    if len(few) <= k:
+        return sorted(few), assign(points, sorted(few))
+    cached = points.persist()  # read again from its folder if an executor is lost
     try:
         vec = cached.select("user_id", "z", array_to_vector("z").alias("features"))
-        model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-6, featuresCol="features").fit(vec)
+        model = KMeans(k=k, seed=seed, maxIter=1000, tol=1e-4, featuresCol="features").fit(vec)
         centers = [list(map(float, c)) for c in model.clusterCenters()]
-        for _ in range(max_polish):
+        settled = False
+        while not settled:
             means = lloyd_step(cached, centers)
             new_centers = [means[j] for j in sorted(means)]
-            same = len(new_centers) == len(centers) and all(
-                abs(a - b) <= 1e-12 * max(1.0, abs(a)) for c0, c1 in zip(centers, new_centers) for a, b in zip(c0, c1))
+            settled = len(new_centers) == len(centers) and all(
+                abs(a - b) <= MEAN_TOLERANCE for c0, c1 in zip(centers, new_centers) for a, b in zip(c0, c1))
             centers = new_centers
-            if same:
-                break
     finally:
         cached.unpersist()
     return centers, assign(points, centers)
 
 
-def renumber(centers: list[list[float]]) -> list[int]:
-    """New id per center: lowest standardized frequency -> 3 (k - 1); the rest
+def renumber(centers: list[list[float]], k: int = K) -> list[int]:
+    """New id per center: lowest standardized frequency -> k - 1; the rest
     0, 1, 2 by rising standardized monetary value."""
-    k = len(centers)
-    order = sorted(range(k), key=lambda j: (centers[j][FREQUENCY_POS], j))
-    last = order[0]
-    rest = sorted((j for j in range(k) if j != last), key=lambda j: (centers[j][MONETARY_POS], j))
-    new = [0] * k
-    for rank, j in enumerate(rest):
-        new[j] = rank
-    new[last] = k - 1
-    return new
+    order = sorted(range(len(centers)), key=lambda j: (centers[j][FREQUENCY_POS], j))
+    rest = sorted(order[1:], key=lambda j: (centers[j][MONETARY_POS], j))
+    new = {j: rank for rank, j in enumerate(rest)} | {order[0]: k - 1}
+    return [new[j] for j in range(len(centers))]
 
 
-def kmeans_segments(points: DataFrame, k: int = K, seed: int = SEED) -> tuple[DataFrame, list[list[float]]]:
-    """Label every point with its renumbered segment; returns (labels, centers by new id).
+def kmeans_segments(points: DataFrame, k: int = K, seed: int = SEED) -> tuple[DataFrame, dict[int, list[float]]]:
+    """Label every point with its renumbered segment; returns (labels, center by segment id).
 
     labels: user_id, cluster_id int, distance (Euclidean to its centroid).
     """
     centers, _ = kmeans_fit(points, k, seed)
-    mapping = renumber(centers)
-    by_new = [None] * len(centers)
-    for old, new in enumerate(mapping):
-        by_new[new] = centers[old]
-    labelled = assign(points, by_new)
-    return (labelled.select("user_id", F.col("cluster_id").cast("int").alias("cluster_id"),
+    by_new = dict(sorted(zip(renumber(centers, k), centers)))
+    labelled = assign(points, list(by_new.values()))
+    ids = F.array(*[F.lit(j) for j in by_new])
+    return (labelled.select("user_id", F.element_at(ids, F.col("cluster_id") + 1).cast("int").alias("cluster_id"),
                             F.sqrt("d2").alias("distance")), by_new)
 
 
-def centers_frame(spark, centers: list[list[float]]) -> DataFrame:
-    return spark.createDataFrame([(j, [float(v) for v in c]) for j, c in enumerate(centers)],
+def centers_frame(spark, centers: dict[int, list[float]]) -> DataFrame:
+    return spark.createDataFrame([(j, [float(v) for v in c]) for j, c in centers.items()],
                                  "cluster_id INT, center ARRAY<DOUBLE>")
 
 
@@ -224,9 +220,8 @@ def silhouette(points: DataFrame, label_col: str = "label", sample: int | None =
     """Mean silhouette of a labelling of ``points`` (user_id, z, <label_col>).
 
     ``sample=None`` is exact: all points serve as anchors, ``MAX_ANCHORS`` per
-    pass. With ``sample`` set and more points than ``MAX_ANCHORS``, ``sample``
-    hash-chosen anchors are scored against all points (error <= 0.05 with
-    probability >= 0.99 for 5,000 anchors, by Hoeffding's bound).
+    pass. With ``sample`` set, the ``sample`` points with the smallest hashes are scored against all points (error <= 0.05 with
+    probability >= 0.99 for 10,000 anchors, by Hoeffding's bound).
     Returns dict(silhouette, n_points, n_labels, anchors).
     """
     pts = points.select("user_id", "z", F.col(label_col).cast("long").alias("label"))
@@ -236,7 +231,7 @@ def silhouette(points: DataFrame, label_col: str = "label", sample: int | None =
     if n == 0 or not (2 <= k <= n - 1):
         return {"silhouette": None, "n_points": n, "n_labels": k, "anchors": 0}
     order = F.xxhash64(F.col("user_id"), F.lit(seed))
-    if sample is not None and n > MAX_ANCHORS:
+    if sample is not None:
         chunks = [pts.orderBy(order, "user_id").limit(sample)]
     else:
         # hash buckets with slack, so each chunk stays near 80% of the bound

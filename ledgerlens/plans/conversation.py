@@ -18,7 +18,7 @@ from ledgerlens.operators import conversation as co
 from ledgerlens.operators import ledger as lo
 from ledgerlens.operators import recommend as ro
 from ledgerlens.plans import recommendations as rp
-from ledgerlens.session import materialize, run_dir
+from ledgerlens.session import run_dir, store_dir as stable_store
 from ledgerlens.sources import Tables
 from ledgerlens.sources import snapshots
 
@@ -126,7 +126,7 @@ def append_replies(spark: SparkSession, t: Tables, replies: DataFrame, store_dir
 def append_chat_history(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append each answered request and its template reply to the chat history store."""
     t = Tables(spark, tables_dir)
-    store_dir = store_dir or f"{run_dir(spark, 'chat_store')}/appends"
+    store_dir = store_dir or stable_store(spark, "chat-appends", tables_dir)
     cust = customers(t.bank_users).select(F.col("id").alias("user_id"))
     answered = co.answerable(t.chat_requests).join(cust, "user_id", "left_semi")
     fb = co.fallback_replies(t.chat_requests, lo.user_segment(t.bank_users, t.segments))
@@ -138,10 +138,19 @@ def chat_reply_batch(spark: SparkSession, tables_dir: str, generate: co.ReplyFn
                      store_dir: str | None = None) -> DataFrame:
     """Answer every request: prompt, model reply or template, history append; one row per request."""
     t = Tables(spark, tables_dir)
-    store_dir = store_dir or f"{run_dir(spark, 'chat_store')}/appends"
-    replies = materialize(replies_of(t, generate), "chat_replies")
+    store_dir = store_dir or stable_store(spark, "chat-answers", tables_dir)
+    requests = t.chat_requests
+    table = f"{store_dir.rstrip('/')}-replies"
+    paths = [f"{table}/{v}" for v in snapshots.versions(spark, table)]
+    if paths:  # only ask for what has no stored reply yet
+        t.replace("chat_requests", requests.join(spark.read.parquet(*paths).select(F.col("request_id").alias("id")), "id",
+                                                 "left_anti"))
+    paths.append(snapshots.write_version(replies_of(t, generate).select("request_id", "user_id", "reply", "used_fallback"),
+                                         table))
+    t.replace("chat_requests", requests)
+    replies = spark.read.parquet(*paths)
     append_replies(spark, t, replies, store_dir)
-    req = t.chat_requests.select(F.col("id").alias("request_id"), "user_id", co.intent(F.col("message")).alias("intent"))
+    req = requests.select(F.col("id").alias("request_id"), "user_id", co.intent(F.col("message")).alias("intent"))
     j = req.join(replies.select("request_id", "reply", "used_fallback"), "request_id", "left")
     answered = F.col("reply").isNotNull()
     return j.select("request_id", "user_id", answered.alias("answered"), "intent",

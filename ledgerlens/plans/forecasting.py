@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.common import customers
 from ledgerlens.operators import forecasting as fo
 from ledgerlens.operators import ledger as lo
-from ledgerlens.session import run_dir, shared_dir
+from ledgerlens.session import materialize, run_dir, shared_dir
 from ledgerlens.sources import Tables
 from ledgerlens.sources import snapshots
 
@@ -26,49 +26,19 @@ def default_model_dir(spark: SparkSession, tables_dir: str | None = None) -> str
     return f"{shared_dir(spark)}/ledgerlens/models/{key}"
 
 
-# Version of the fit's definition; part of the stored-fit key.
-FIT_VERSION = "hw-grid-1"
-
-
 def fitted_forecasts(t: Tables) -> DataFrame:
     """Fitted forecasts (``fit_and_forecast`` rows) of every customer of ``t``.
 
-    The result is stored once per input snapshot under the shared folder,
-    keyed by the users and ledger input files (path, size, modification
-    time): jobs that need forecasts reuse one fit instead of re-scanning the
-    ledger, and any change to the inputs gives a new key. Restricted views
-    and tables replaced by other DataFrames are fitted directly.
+    Fitted once per ``Tables`` object and written to the shared folder, so all
+    steps of a job that pass the object on share one fit. A restricted view of
+    tables that are fitted already takes its customers from that fit.
     """
-    series = fo.customer_series(t.bank_users, t.ledger)
-    if t.restricted and t.parent is not None and t.user_ids is not None:
-        stored = _stored_fit(t.parent)
-        if stored is not None:  # forecasts are per customer, so a filter of the full fit is exact
-            return stored.join(t.user_ids, "user_id", "left_semi")
-        return fo.fit_and_forecast(series)
-    table = _fit_table(t)
-    if table is None:
-        return fo.fit_and_forecast(series)
-    spark = t.spark
-    stored = snapshots.read_latest(spark, table)
-    if stored is not None:
-        return stored
-    fitted = fo.fit_and_forecast(series)
-    snapshots.write_version(fitted, table)
-    return snapshots.read_latest(spark, table)
-
-
-def _fit_table(t: Tables) -> str | None:
-    """Folder of the stored fit of plain, file-backed tables; None otherwise."""
-    plain = t.is_plain("bank_users") and t.is_plain("ledger")
-    if not plain or not t.bank_users.inputFiles() or not t.ledger.inputFiles():
-        return None
-    key = snapshots.input_fingerprint(t.spark, t.bank_users, t.ledger)
-    return f"{shared_dir(t.spark)}/ledgerlens/fitted/{FIT_VERSION}-{key}"
-
-
-def _stored_fit(t: Tables) -> DataFrame | None:
-    table = _fit_table(t)
-    return snapshots.read_latest(t.spark, table) if table else None
+    if t.fit is None:
+        if t.parent is not None and t.parent.fit is not None:
+            t.fit = t.parent.fit.join(t.user_ids, "user_id", "left_semi")
+        else:
+            t.fit = materialize(fo.fit_and_forecast(fo.customer_series(t.bank_users, t.ledger)), "fitted")
+    return t.fit
 
 
 def _fresh(spark: SparkSession, tables_dir: str):

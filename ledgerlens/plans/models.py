@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.plans import forecasting as fp
 from ledgerlens.plans import recommendations as rp
 from ledgerlens.plans import segmentation as sp
-from ledgerlens.sources import snapshots
+from ledgerlens.functions.common import customers
+from ledgerlens.sources import Tables, snapshots
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +36,8 @@ def refresh_models(spark: SparkSession, tables_dir: str, model_dir: str | None =
         results.append(("segmentation", f"error: {type(exc).__name__}", 0))
     try:
         models, _ = fp.train_forecasters(spark, tables_dir, model_dir)
-        results.append(("forecast", "ok", models.count()))
+        nobody = customers(Tables(spark, tables_dir).bank_users).isEmpty()
+        results.append(("forecast", "no_customers" if nobody else "ok", models.count()))
     except Exception as exc:
         log.exception("forecast refresh failed")
         results.append(("forecast", f"error: {type(exc).__name__}", 0))

@@ -24,6 +24,7 @@ from ledgerlens.sources import snapshots
 log = logging.getLogger(__name__)
 
 LABELS_SCHEMA = "user_id BIGINT, cluster_id INT, distance DOUBLE"
+SWEEP_SCHEMA = "k INT, inertia DOUBLE, silhouette DOUBLE, clusters INT"
 REPORT_SCHEMA = "status STRING, n_users BIGINT, n_clusters BIGINT, silhouette DOUBLE"
 
 
@@ -115,16 +116,15 @@ def segment_count_sweep(spark: SparkSession, tables_dir: str, k_values=range(2,
     """Inertia, sampled silhouette and non-empty clusters of k-means for each k."""
     _, _, points = customer_points(spark, tables_dir)
     rows = []
-    n = points.count()
+    if points.isEmpty():
+        return spark.createDataFrame([(k, 0.0, None, 0) for k in k_values], SWEEP_SCHEMA)
     for k in k_values:
-        if n < k:
-            continue
         centers, labelled = so.kmeans_fit(points, k)
         stats = labelled.agg(F.sum("d2").alias("inertia"), F.count_distinct("cluster_id").alias("c")).collect()[0]
         sil = so.silhouette(labelled.select("user_id", "z", F.col("cluster_id").alias("label")), "label",
                             sample=so.SAMPLED_ANCHORS)
         rows.append((k, float(stats["inertia"]), sil["silhouette"], int(stats["c"])))
-    return spark.createDataFrame(rows, "k INT, inertia DOUBLE, silhouette DOUBLE, clusters INT")
+    return spark.createDataFrame(rows, SWEEP_SCHEMA)
 
 
 def segment_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -61,6 +62,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
 
 
+def store_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder in which ``job`` remembers what it has done with one tables folder, in any session."""
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/ledgerlens/{job}/{key}"
+
+
 def materialize(df, job: str):
     """Write ``df`` once to a fresh folder under the shared folder and read it back.
 

@@ -58,20 +58,3 @@ def write_version(df: DataFrame, table_dir: str) -> str:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
-
-
-def input_fingerprint(spark: SparkSession, *frames: DataFrame) -> str:
-    """A key for the exact input files of ``frames``: path, size and modification time.
-
-    Any rewrite, append or removal of an input file changes the key.
-    """
-    import hashlib
-
-    h = hashlib.sha1()
-    for df in frames:
-        for f in sorted(df.inputFiles()):
-            fs, p = _fs(spark, f)
-            st = fs.getFileStatus(p)
-            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
-        h.update(b"--\n")
-    return h.hexdigest()[:24]

@@ -35,24 +35,21 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.restricted = False
+        self.fit: DataFrame | None = None  # forecasts, once a job has fitted them
         self.parent: Tables | None = None
         self.user_ids: DataFrame | None = None
         self._cache: dict[str, DataFrame] = {}
-        self._plain: set[str] = set()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_NAMES:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.tables_dir, name)
-            self._plain.add(name)
         return self._cache[name]
 
-    def is_plain(self, name: str) -> bool:
-        """True when ``name`` is the unmodified read of the stored table."""
-        getattr(self, name)
-        return name in self._plain and not self.restricted
+    def replace(self, name: str, table: DataFrame) -> None:
+        """Use ``table`` in place of the stored table ``name``."""
+        self._cache[name] = table
 
     def users(self) -> DataFrame:
         return self.bank_users
@@ -65,7 +62,6 @@ class Tables:
         """
         view = Tables(self.spark, self.tables_dir)
         view._cache.update(self._cache)
-        view.restricted = True
         view.parent = self
         ids = user_ids.select("user_id").distinct()
         view.user_ids = ids

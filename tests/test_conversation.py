@@ -68,3 +68,32 @@ def test_model_replies_fall_back_per_batch(spark):
     out = {r["request_id"]: r for r in co.generate_replies(prompts, fb, answers).collect()}
     assert (out[1]["reply"], out[1]["used_fallback"]) == ("P1", False)
     assert (out[2]["reply"], out[2]["used_fallback"]) == ("t2", True)
+
+
+def test_answered_requests_are_not_asked_again(spark, sf_dir, tmp_path):
+    from ledgerlens.plans import conversation
+
+    asked = spark.sparkContext.accumulator(0)
+
+    def reply(prompts):  # a stand-in for a model, made up for the test
+        asked.add(len(prompts))
+        return prompts.map(lambda p: f"answer to {len(p)} characters")
+
+    store = str(tmp_path / "answers")
+    first = sorted(map(tuple, conversation.chat_reply_batch(spark, sf_dir, reply, store).collect()))
+    before = asked.value
+    again = sorted(map(tuple, conversation.chat_reply_batch(spark, sf_dir, reply, store).collect()))
+    assert before > 0 and asked.value == before
+    assert again == first and any(r[5] and r[5].startswith("answer") for r in first)
+
+
+def test_one_failing_prompt_affects_only_itself(spark):
+    def reply(prompts):  # made up for the test: fails on any batch with the bad prompt
+        if (prompts == "bad").any():
+            raise ValueError("no answer")
+        return prompts.str.upper()
+
+    prompts = spark.createDataFrame([(1, "good"), (2, "bad"), (3, "fine")], "request_id BIGINT, prompt STRING").coalesce(1)
+    templates = spark.createDataFrame([(i, "template") for i in (1, 2, 3)], "request_id BIGINT, reply STRING")
+    got = {r["request_id"]: (r["reply"], r["used_fallback"]) for r in co.generate_replies(prompts, templates, reply).collect()}
+    assert got == {1: ("GOOD", False), 2: ("template", True), 3: ("FINE", False)}

@@ -14,37 +14,29 @@ from ledgerlens.operators import recommend as ro
 PRODUCTS = ("id BIGINT, name STRING, category STRING, description STRING, tags STRING, interest_rate DOUBLE, "
             "fees DOUBLE, min_balance DOUBLE, target_cluster STRING")
 
-# A small catalogue made up for the test: eight products with the tag and
-# target mix of a typical seed catalogue.
+# A catalogue made up for the test: each product shows one or two of the rules.
 SEED = [
-    (1, "Starter Saver", "Savings", "Simple savings.", "savings, low-fee, conservative, beginner", 2.5, 0.0, 100.0,
-     "frugal savers"),
-    (2, "Growth Saver", "Savings", "High yield.", "high-yield, savings, investment, premium", 4.2, 0.0, 10000.0,
-     "high-value transactors"),
-    (3, "Rewards Card", "Credit", "Card.", "rewards, credit, cashback, premium, high-limit", 18.9, 95.0, None,
-     "high-value transactors"),
-    (4, "First Card", "Credit", "Card.", "credit, beginner, low-limit, student", 21.9, 0.0, None,
-     "new/infrequent users"),
-    (5, "Consolidation Loan", "Loan", "Loan.", "loan, credit, debt consolidation, budgeting", 12.5, 200.0, None,
-     "average spenders"),
-    (6, "Portfolio", "Investment", "Funds.", "investment, growth, portfolio, professional", None, 1.2, 5000.0,
-     "high-value transactors"),
-    (7, "Budget App", "Tool", "App.", "budgeting tool, app, tracking, financial assistance", None, 9.99, None,
-     "average spenders"),
-    (8, "Rainy Day", "Savings", "Fund.", "emergency fund, savings, automated, conservative", 3.0, 0.0, 50.0,
-     "frugal savers"),
+    (1, "Tidewater Deposit", "Deposit", "Pays monthly.", "savings, harbour", 1.75, None, 20.0, None),
+    (2, "Anchor Overdraft", "Buffer", "Covers a short gap.", "Credit buffer", 9.1, 3.0, None,
+     "Average Spenders; FRUGAL SAVERS"),
+    (3, "Lantern Bond", "Bond", "Runs for six years.", "investment", 3.3, 12.5, 750.0, ""),
+    (4, "Crest Pass", "Travel", "Opens airport lounges.", "premium, travel", None, 140.0, None, None),
+    (5, "Kiosk Wallet", "Payments", "Pays with a tap.", "everyday, contactless", None, 0.0, None, "new/infrequent users"),
+    (6, "Boatyard Loan", "Lending", "For hulls and sails.", "loan", 7.4, 60.0, None, None),
+    (7, "Envelope Coach", "Planner", "Sorts money by purpose.", "budgeting", None, 2.0, None, None),
 ]
 
+# By need: credit takes 2, 6, 7 and surplus 1, 3. By segment tags or target: frugal
+# takes 1, 2; average 2, 5; high-value 4; new users 5; unknown nothing.
 EXPECTED = {
-    ("Frugal Savers", "credit"): [1, 2, 3, 4, 5, 7, 8], ("Frugal Savers", "surplus"): [1, 2, 6, 8],
-    ("Frugal Savers", "none"): [1, 2, 8],
-    ("Average Spenders", "credit"): [3, 4, 5, 7], ("Average Spenders", "surplus"): [1, 2, 5, 6, 7, 8],
-    ("Average Spenders", "none"): [5, 7],
-    ("High-Value Transactors", "credit"): [2, 3, 4, 5, 6, 7], ("High-Value Transactors", "surplus"): [1, 2, 3, 6, 8],
-    ("High-Value Transactors", "none"): [2, 3, 6],
-    ("New/Infrequent Users", "credit"): [3, 4, 5, 7], ("New/Infrequent Users", "surplus"): [1, 2, 4, 6, 8],
-    ("New/Infrequent Users", "none"): [4],
-    ("Unknown", "credit"): [3, 4, 5, 7], ("Unknown", "surplus"): [1, 2, 6, 8],
+    ("Frugal Savers", "credit"): [1, 2, 6, 7], ("Frugal Savers", "surplus"): [1, 2, 3], ("Frugal Savers", "none"): [1, 2],
+    ("Average Spenders", "credit"): [2, 5, 6, 7], ("Average Spenders", "surplus"): [1, 2, 3, 5],
+    ("Average Spenders", "none"): [2, 5],
+    ("High-Value Transactors", "credit"): [2, 4, 6, 7], ("High-Value Transactors", "surplus"): [1, 3, 4],
+    ("High-Value Transactors", "none"): [4],
+    ("New/Infrequent Users", "credit"): [2, 5, 6, 7], ("New/Infrequent Users", "surplus"): [1, 3, 5],
+    ("New/Infrequent Users", "none"): [5],
+    ("Unknown", "credit"): [2, 6, 7], ("Unknown", "surplus"): [1, 3],
 }
 
 
@@ -60,7 +52,7 @@ def test_fifteen_profiles(spark, seed):
         got.setdefault((r["segment_name"], r["need"]), []).append((r["product_id"], r["fallback"]))
     for key, ids in EXPECTED.items():
         assert sorted(p for p, _ in got[key]) == ids and not any(f for _, f in got[key])
-    assert sorted(got[("Unknown", "none")]) == [(i, True) for i in range(1, 9)]
+    assert sorted(got[("Unknown", "none")]) == [(i, True) for i in range(1, 8)]
 
 
 def brute_vector(text):
@@ -81,7 +73,7 @@ def test_term_vectors_match_python_hashing(spark):
 
 def test_cosine_scores_and_ranking(spark, seed):
     out = ro.cosine_search(seed, ro.default_profiles(spark)).collect()
-    assert len(out) == 15 * 8
+    assert len(out) == 15 * 7
     texts = {r[0]: " ".join(x for x in (r[1], r[2], r[3], r[4]) if x) for r in SEED}
     for r in out:
         q = ro.SEGMENT_PHRASES.get(r["segment_name"], ro.FALLBACK_PHRASE)
@@ -103,9 +95,9 @@ def test_top_k_and_offer_display(spark, seed):
     by_user = {}
     for r in recs:
         by_user.setdefault(r["user_id"], []).append(r)
-    assert sorted(r["product_id"] for r in by_user[10]) == [1, 2, 8]  # fewer candidates than k
-    assert sorted(r["rank"] for r in by_user[11]) == [1, 2, 3, 4]  # credit rule only: 3, 4, 5, 7
-    assert sorted(r["product_id"] for r in by_user[11]) == [3, 4, 5, 7]
+    assert sorted(r["product_id"] for r in by_user[10]) == [1, 2]  # fewer candidates than k
+    assert sorted(r["rank"] for r in by_user[11]) == [1, 2, 3]  # credit rule only
+    assert sorted(r["product_id"] for r in by_user[11]) == [2, 6, 7]
     shown = ro.offer_details(spark.createDataFrame(
         [(1, 1, 0.0, None, 5.0, 1.7), (1, 2, 2.0, 0.0, 0.0, None)],
         "user_id BIGINT, rank INT, interest_rate DOUBLE, fees DOUBLE, min_balance DOUBLE, score DOUBLE")).collect()

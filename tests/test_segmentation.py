@@ -93,3 +93,26 @@ def test_exact_silhouette_over_several_anchor_chunks(spark, monkeypatch):
     assert r["silhouette"] == pytest.approx(brute_silhouette(x, lab), abs=1e-9)
     sampled = so.silhouette(_points(spark, x, lab), "label", sample=60)
     assert sampled["anchors"] == 60 and abs(sampled["silhouette"] - r["silhouette"]) < 0.2
+
+
+def _flat_points(spark, rows):
+    dim = len(FEATURE_NAMES)
+    return spark.createDataFrame([(i, [float(v)] * dim) for i, v in enumerate(rows)], "user_id BIGINT, z ARRAY<DOUBLE>")
+
+
+def test_few_distinct_points_are_their_own_centers(spark):
+    labels, centers = so.kmeans_segments(_flat_points(spark, [1] * 6))
+    assert {(r["cluster_id"], r["distance"]) for r in labels.collect()} == {(3, 0.0)} and list(centers) == [3]
+    labels, centers = so.kmeans_segments(_flat_points(spark, [0, 0, 1, 1, 2]))
+    assert {r["user_id"]: r["cluster_id"] for r in labels.collect()} == {0: 3, 1: 3, 2: 0, 3: 0, 4: 1}
+    assert sorted(centers) == [0, 1, 3]
+
+
+def test_centers_are_member_means_on_many_points(spark):
+    dim = len(FEATURE_NAMES)
+    pts = spark.range(20_000).select(F.col("id").alias("user_id"), F.array(*[
+        F.pmod(F.xxhash64("id", F.lit(i)), F.lit(1000)) / 100.0 for i in range(dim)]).alias("z"))
+    centers, labelled = so.kmeans_fit(pts)
+    means = so.member_means(labelled)
+    assert len(centers) == 4
+    assert max(abs(a - b) for j, c in enumerate(centers) for a, b in zip(c, means[j])) < 1e-4

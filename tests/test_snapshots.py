@@ -1,23 +1,13 @@
-"""Table versions and input fingerprints."""
+"""Table versions."""
 
 from __future__ import annotations
 
 from ledgerlens.sources import snapshots
 
 
-def test_versions_and_fingerprints(spark, tmp_path):
+def test_newest_version_wins(spark, tmp_path):
     table = str(tmp_path / "t")
     assert snapshots.read_latest(spark, table) is None
     snapshots.write_version(spark.range(3), table)
     snapshots.write_version(spark.range(5), table)
     assert snapshots.read_latest(spark, table).count() == 5  # the newest committed version wins
-
-    data = str(tmp_path / "data")
-    spark.range(10).write.parquet(data)
-    before = snapshots.input_fingerprint(spark, spark.read.parquet(data))
-    assert snapshots.input_fingerprint(spark, spark.read.parquet(data)) == before
-    spark.range(1).write.mode("append").parquet(data)
-    after = snapshots.input_fingerprint(spark, spark.read.parquet(data))
-    assert after != before
-    spark.range(2).write.mode("overwrite").parquet(data)
-    assert snapshots.input_fingerprint(spark, spark.read.parquet(data)) not in (before, after)
