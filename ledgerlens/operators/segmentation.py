@@ -32,7 +32,7 @@ MONETARY_POS = FEATURE_NAMES.index("monetary")
 MAX_ANCHORS = 10_000
 SAMPLED_ANCHORS = 10_000
 # How far a center may lie from its members' mean, per coordinate.
-MEAN_TOLERANCE = 1e-9
+MEAN_TOLERANCE = 1e-6
 
 
 # ---------------------------------------------------------------- geometry

@@ -54,9 +54,9 @@ def test_kmeans_recovers_planted_clusters_and_is_a_fixed_point(spark):
     assert all(len(g) == 1 for g in groups) and len(set().union(*groups)) == 4
     assert lab[0] == 3  # the lowest frequency center becomes segment 3
     arr = np.array([lab[i] for i in range(len(x))])
-    for j, c in enumerate(found):
+    for j, c in found.items():
         assert np.allclose(x[arr == j].mean(0), c, atol=1e-4)
-    d = ((x[:, None, :] - np.array(found)[None]) ** 2).sum(-1)
+    d = ((x[:, None, :] - np.array(list(found.values()))[None]) ** 2).sum(-1)
     assert (d.argmin(1) == arr).all()
 
 
