@@ -38,8 +38,7 @@ DEPTH = 5
 DIVERGENCE = 0.3
 DISCOUNT = 0.8
 
-BLOCK_BYTES = 8_000_000
-SUBTREES = 64
+BLOCK_BYTES = 6_000_000
 
 _END = b"\n"
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -278,7 +277,7 @@ def _score(blocks: DataFrame, replies: DataFrame, types: int, tokens: int, subtr
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text",
-                divergence: float = DIVERGENCE, subtrees: int = SUBTREES) -> DataFrame:
+                divergence: float = DIVERGENCE) -> DataFrame:
     """Log10 probability of every document under a tree learned from those where ``train`` holds.
 
     Returns doc_id, held_out (not learned from), n_tokens (words and one end),
@@ -290,6 +289,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("i"), F.col(text_col).alias("t"),
                        F.coalesce(train, F.lit(False)).alias("l"))
+    # more data comes with more shuffle partitions, and so with smaller parts of the tree
+    subtrees = max(64, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     gathered = materialize(_gather(rows, subtrees), "suffix-tree-blocks")
     messages = gathered.filter("kind <> 'documents'")
     first = first_levels(_pair_counts(messages.filter("kind = 'context'")))
