@@ -172,10 +172,12 @@ def _meet(batches, distance: int):
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """(doc_id, text_key, fp, component_id) for every row of ``docs``.
+    """(doc_id, text_key, fp, group, component_id) for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links, the document
-    itself included; ``text_key`` is a hash of the text. Null and empty texts
+    itself included. ``group`` names the component by a fingerprint, which
+    stays apart where repeated ids make two components share their smallest
+    id. ``text_key`` is a hash of the text. Null and empty texts
     have the fingerprint zero and link like any other. Null ids are never the
     smallest unless a component has no other. Repeated rows stay, other columns
     are ignored, no documents give no rows.
@@ -185,8 +187,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of_value = rows.groupBy("fp").agg(F.min("doc_id").alias("least")).join(groups, "fp", "left").select(
         "fp", "least", F.coalesce("group", "fp").alias("group"))
     of_group = of_value.groupBy("group").agg(F.min("least").alias("component_id"))
-    members = materialize(of_value.join(of_group, "group").select("fp", "component_id"), "simhash-groups")
-    return rows.join(members, "fp").select("doc_id", "text_key", "fp", "component_id")
+    members = materialize(of_value.join(of_group, "group").select("fp", "group", "component_id"), "simhash-groups")
+    return rows.join(members, "fp").select("doc_id", "text_key", "fp", "group", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -198,9 +200,8 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     found = near_duplicates(docs, id_col, text_col, shingle_words, distance)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    # a group is named by its smallest id, which repeated ids may share: rows of one value never differ in group
-    rows = found.groupBy("component_id", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("copies"))
-    first = rows.groupBy("component_id").agg(F.min(F.struct(*[order.alias("row"), F.col("copies")])).alias("first"))
+    rows = found.groupBy("group", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("copies"))
+    first = rows.groupBy("group").agg(F.min(F.struct(*[order.alias("row"), F.col("copies")])).alias("first"))
     keep = materialize(first.select(F.col("first.row.doc_id").alias("_keep_id"), F.col("first.copies").alias("_copies"),
                                     F.col("first.row.text_key").alias("_keep_key")), "simhash-kept")
     match = F.col(f"`{id_col}`").cast("bigint").eqNullSafe(F.col("_keep_id")) & (
