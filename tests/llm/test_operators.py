@@ -99,7 +99,7 @@ def test_prefix_tables_append_and_edit():
     def check(first, more, a, b):
         table = prefix_bpe.PrefixTable(words, first)
         table.append(more)
-        assert table.tokens() == words.merge(first + more)
+        assert table.tokens() == words.tokens(first + more) == words.merge(first + more)
         a, b = sorted((min(a, len(first)), min(b, len(first))))
         table.replace(a, b, more)
         assert table.tokens() == words.merge(first[:a] + more + (first + more)[b:])
