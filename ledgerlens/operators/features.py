@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.common import (
@@ -26,10 +26,10 @@ from ledgerlens.functions.common import (
 _CAT_COLS = tuple(f"spending_{c.lower()}" for c in FEATURE_CATEGORIES)
 
 
-def ledger_profile(ledger: DataFrame) -> DataFrame:
-    """One row per ledger user with the raw sums every feature derives from."""
+def ledger_profile(ledger: DataFrame, *by: str) -> DataFrame:
+    """One row per ledger user (and per value of ``by``) with the raw sums every feature derives from."""
     debit = zero_if_null(F.col("debit"))
-    return ledger.groupBy("user_id").agg(
+    return ledger.groupBy("user_id", *by).agg(
         F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum(debit).alias("monetary"),
@@ -86,21 +86,39 @@ def customer_features(users: DataFrame, ledger: DataFrame, as_of: _dt.datetime =
     never cross the network.
     """
     cust = customers(users).select(F.col("id").alias("user_id"))
-    p = ledger_profile(ledger)
-    feats = p.select(
-        "user_id",
-        _recency(F.col("last_date"), as_of).alias("recency"),
+    return _features_of(cust, ledger_profile(ledger), as_of_literal(as_of))
+
+
+def customer_features_at(users: DataFrame, ledger: DataFrame, times: list[_dt.datetime]) -> DataFrame:
+    """``customer_features`` as they stood at each of ``times``, with the time as ``as_of``.
+
+    Only ledger rows dated before a time count for it. The ledger is scanned
+    once: each row is counted towards every later time before the shuffle,
+    which carries one partial profile per user and time.
+    """
+    moments = F.array(*[as_of_literal(t) for t in times])
+    past = (ledger.select("user_id", "date", "category", "debit", "balance")
+            .withColumn("as_of", F.explode(F.filter(moments, lambda t: F.col("date") < t))))
+    cust = customers(users).select(F.col("id").alias("user_id"), F.explode(moments).alias("as_of"))
+    return _features_of(cust, ledger_profile(past, "as_of"), F.col("as_of"), "as_of")
+
+
+def _features_of(cust: DataFrame, profile: DataFrame, as_of: Column, *by: str) -> DataFrame:
+    """Features of every row of ``cust`` from its ledger profile; defaults without one."""
+    feats = profile.select(
+        "user_id", *by,
+        whole_days_between(F.col("last_date"), as_of).alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("monetary"),
         F.coalesce("avg_debit", F.lit(0.0)).alias("avg_transaction"),
         F.coalesce("balance_sd", F.lit(0.0)).alias("balance_std"),
         _weekday_ratio().alias("weekday_ratio"),
-        *_shares(p),
+        *_shares(profile),
     )
-    out = cust.join(feats, "user_id", "left")
+    out = cust.join(feats, ["user_id", *by], "left")
     has = F.col("frequency").isNotNull()
     return out.select(
-        "user_id",
+        "user_id", *by,
         F.when(has, F.col("recency")).otherwise(F.lit(365)).cast("bigint").alias("recency"),
         F.when(has, F.col("frequency")).otherwise(F.lit(0)).cast("bigint").alias("frequency"),
         *[F.when(has, F.col(c)).otherwise(F.lit(0.5 if c == "weekday_ratio" else 0.0)).cast("double").alias(c)
@@ -144,8 +162,8 @@ def standardize_features(features: DataFrame, scaler: DataFrame | None = None) -
                     ((F.col("value") - F.col("mean")) / F.col("scale")).alias("z"), "mean", "scale"))
 
 
-def standardized_vectors(features: DataFrame, scaler: DataFrame) -> DataFrame:
-    """(user_id, z array<double>) in feature order, computed row-wise (no shuffle).
+def standardized_vectors(features: DataFrame, scaler: DataFrame, *also: str) -> DataFrame:
+    """(user_id, also..., z array<double>) in feature order, computed row-wise (no shuffle).
 
     The 13 means and scales are folded into the projection as literals after
     collecting the fixed-size scaler table.
@@ -153,7 +171,7 @@ def standardized_vectors(features: DataFrame, scaler: DataFrame) -> DataFrame:
     stats = {r["pos"]: (r["mean"], r["scale"]) for r in scaler.collect()}
     zs = [((F.col(n).cast("double") - F.lit(stats[i + 1][0])) / F.lit(stats[i + 1][1]))
           for i, n in enumerate(FEATURE_NAMES)]
-    return features.select("user_id", F.array(*zs).alias("z"))
+    return features.select("user_id", *also, F.array(*zs).alias("z"))
 
 
 FEATURE_SQL = """

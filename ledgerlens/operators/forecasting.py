@@ -249,7 +249,7 @@ def forecast_rows(fc: DataFrame) -> DataFrame:
                     F.date_add("base_day", F.col("i") + 1).alias("day"), "value", "model_age_days"))
 
 
-def _first_step_below(values: Column, limit: float) -> Column:
+def _first_step_below(values: Column, limit: Column | float) -> Column:
     pos = F.array_position(F.transform(values, lambda v: v < limit), True)
     return F.when(pos > 0, pos.cast("int"))
 
@@ -310,17 +310,40 @@ def forecast_payload(users: DataFrame, eligibility: DataFrame, outlook: DataFram
         err.alias("error"))
 
 
-def backtest(series: DataFrame, holdout: int = 7, min_days: int = 21) -> DataFrame:
-    """Fit on all but the last ``holdout`` days, predict them, report mae, max_error, bias."""
-    s = series.filter(F.col("n") >= min_days).select(
+def held_out_forecasts(series: DataFrame, holdout: int, min_days: int) -> DataFrame:
+    """(user_id, last_day, actual, predicted) of each series' last ``holdout`` days, fitted on the days before.
+
+    Series of fewer than ``min_days`` days are left out. The series are built
+    once and written; the fit and the comparison both read that table.
+    """
+    s = materialize(series.filter(F.col("n") >= min_days).select(
         "user_id", F.slice("y", 1, F.col("n") - holdout).alias("y"),
         F.slice("y", F.col("n") - holdout + 1, holdout).alias("actual"), (F.col("n") - holdout).alias("n"),
-        "last_day")
-    fits = materialize(fit_series(s), "backtest_fits").select("user_id", F.col("m").alias("f"))
-    fitted = fits.join(s.select("user_id", "actual"), "user_id")
-    pred = forecast_values(F.col("f.level"), F.col("f.slope"), F.col("f.season"), holdout)
-    errs = F.zip_with(pred, F.col("actual"), lambda p, a: p - a)
-    with_err = fitted.select("user_id", errs.alias("err"))
+        "last_day"), "held_out_series")
+    fits = materialize(fit_series(s), "held_out_fits").select("user_id", F.col("m").alias("f"))
+    return fits.join(s.select("user_id", "last_day", "actual"), "user_id").select(
+        "user_id", "last_day", "actual",
+        forecast_values(F.col("f.level"), F.col("f.slope"), F.col("f.season"), holdout).alias("predicted"))
+
+
+def alert_backtest(series: DataFrame, days: int = HORIZON) -> DataFrame:
+    """Whether alerts for each series' last ``days`` days came true, per user and alert level."""
+    levels = F.explode(F.array(*[F.struct(F.lit(name).alias("level"), F.lit(limit).alias("limit"))
+                                 for name, limit in (("low", LOW_LIMIT), ("critical", CRITICAL_LIMIT))]))
+    rows = held_out_forecasts(series, days, days + MIN_DAYS).withColumn("l", levels).select(
+        "user_id", "l.level", F.date_sub("last_day", days).alias("start"),
+        *[_first_step_below(F.col(c), F.col("l.limit")).alias(c) for c in ("predicted", "actual")])
+    outcome = (F.when(F.col("predicted").isNotNull() & F.col("actual").isNotNull(), "hit")
+               .when(F.col("predicted").isNotNull(), "false_alarm")
+               .when(F.col("actual").isNotNull(), "missed").otherwise("quiet"))
+    return rows.select("user_id", "level", F.date_add("start", F.col("predicted")).alias("predicted_day"),
+                       F.date_add("start", F.col("actual")).alias("actual_day"), outcome.alias("outcome"))
+
+
+def backtest(series: DataFrame, holdout: int = 7, min_days: int = 21) -> DataFrame:
+    """Fit on all but the last ``holdout`` days, predict them, report mae, max_error, bias."""
+    errs = F.zip_with(F.col("predicted"), F.col("actual"), lambda p, a: p - a)
+    with_err = held_out_forecasts(series, holdout, min_days).select("user_id", errs.alias("err"))
     def total(arr):
         return F.aggregate(arr, F.lit(0.0), lambda a, x: a + x)
 

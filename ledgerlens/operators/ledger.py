@@ -69,6 +69,34 @@ def spending_by_category(ledger: DataFrame, n: int | None = 100) -> DataFrame:
     return totals.select("user_id", "category", "total", (F.col("total") / F.sum("total").over(w)).alias("share"))
 
 
+def spending_trends(ledger: DataFrame) -> DataFrame:
+    """Debit per user, exact category and month, with the change from the month before.
+
+    Every category a user ever spent on gets a row for every month from the
+    user's first to its last, 0 where nothing was spent. After the monthly
+    sums all work is on one small row per (user, category), its months kept
+    in a map.
+    """
+    monthly = (ledger.filter(F.col("date").isNotNull())
+               .groupBy("user_id", "category", F.trunc("date", "month").alias("month"))
+               .agg(F.sum(zero_if_null(F.col("debit"))).alias("spent")))
+    by_user = Window.partitionBy("user_id")
+    kept = (monthly.groupBy("user_id", "category")
+            .agg(F.sum("spent").alias("ever"), F.min("month").alias("first"), F.max("month").alias("last"),
+                 F.map_from_entries(F.collect_list(F.struct("month", "spent"))).alias("by_month"))
+            .withColumn("first", F.min("first").over(by_user)).withColumn("last", F.max("last").over(by_user))
+            .filter(F.col("ever") > 0))
+
+    def total(month):
+        return F.round(F.coalesce(F.try_element_at(F.col("by_month"), month), F.lit(0.0)), 2)
+    months = kept.select("user_id", "category", "first", "by_month",
+                         F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    before = F.add_months("month", -1)
+    return months.select(
+        "user_id", "category", "month", total(F.col("month")).alias("total"),
+        F.when(F.col("month") > F.col("first"), F.round(total(F.col("month")) - total(before), 2)).alias("change"))
+
+
 def user_segment(users: DataFrame, segments: DataFrame) -> DataFrame:
     """Segment name and description per user; 'Unknown' and '' when none applies.
 
@@ -106,6 +134,19 @@ WITH t AS (SELECT user_id, category, sum(coalesce(debit, 0)) AS total FROM ledge
 SELECT user_id, category, total, total / sum(total) OVER (PARTITION BY user_id) AS share FROM t
 """
 
+SPENDING_TRENDS_SQL = """
+WITH m AS (SELECT user_id, category, CAST(date_trunc('month', date) AS DATE) AS month, sum(coalesce(debit, 0)) AS spent
+           FROM ledger GROUP BY ALL),
+c AS (SELECT user_id, category FROM m GROUP BY ALL HAVING sum(spent) > 0),
+r AS (SELECT user_id, min(month) AS lo, max(month) AS hi FROM m GROUP BY user_id),
+g AS (SELECT c.user_id, c.category, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM c JOIN r USING (user_id)),
+t AS (SELECT g.*, round(coalesce(spent, 0), 2) AS total FROM g LEFT JOIN m USING (user_id, category, month))
+SELECT user_id, category, month, total,
+       round(total - lag(total) OVER (PARTITION BY user_id, category ORDER BY month), 2) AS change
+FROM t
+"""
+
 USER_SEGMENT_SQL = """
 SELECT u.id, u.cluster_id, coalesce(s.name, 'Unknown') AS segment_name, coalesce(s.description, '') AS segment_description
 FROM bank_users u LEFT JOIN segments s ON u.cluster_id = s.id

@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.common import DEFAULT_SEGMENTS, UNKNOWN_SEGMENT
+from ledgerlens.functions.common import DEFAULT_SEGMENTS, UNKNOWN_SEGMENT, trim_whitespace
 from ledgerlens.session import materialize
 
 
@@ -212,6 +212,29 @@ def cosine_search(products: DataFrame, profiles: DataFrame) -> DataFrame:
     return scored.select("*", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def message_search(messages: DataFrame, products: DataFrame, k: int = 3, encode=None, dim: int = DIMENSION) -> DataFrame:
+    """Best ``k`` products for every non-blank message (``messages``: id, message).
+
+    Messages and products go through the same encoder: hashed term counts, or
+    a caller's ``encode`` with its ``dim``. The catalogue has a fixed size, so
+    the scores grow with the messages alone.
+    """
+    def vectors(texts, key):
+        return term_vectors(texts, [key]) if encode is None else encoded_vectors(texts, [key], encode, dim)
+
+    asked = (messages.select(F.col("id").alias("request_id"), trim_whitespace(F.col("message")).alias("text"))
+             .filter("text != ''"))
+    m = vectors(asked, "request_id").select("request_id", F.col("vector").alias("a"), F.col("norm").alias("na"))
+    p = vectors(product_text(products), "product_id").select("product_id", F.col("vector").alias("b"),
+                                                              F.col("norm").alias("nb"))
+    lengths = F.col("na") * F.col("nb")
+    scored = m.crossJoin(p).select("request_id", "product_id", F.when(
+        lengths > 0, dot(F.col("a"), F.col("b")) / F.nullif(lengths, F.lit(0.0))).otherwise(F.lit(0.0)).alias("score"))
+    w = Window.partitionBy("request_id").orderBy(F.round("score", 6).desc(), "product_id")
+    return (scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+            .select("request_id", "rank", "product_id", "score"))
+
+
 def profile_top_k(products: DataFrame, profiles: DataFrame, k: int = TOP_K) -> DataFrame:
     """Best k candidates per profile: (segment_name, need, rank, product_id, score).
 

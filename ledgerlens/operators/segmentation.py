@@ -141,17 +141,17 @@ def centers_frame(spark, centers: dict[int, list[float]]) -> DataFrame:
                                  "cluster_id INT, center ARRAY<DOUBLE>")
 
 
-def predict_segment(points: DataFrame, centers: DataFrame | None) -> DataFrame:
-    """Nearest saved centroid per point; without a model every point gets 3."""
+def predict_segment(points: DataFrame, centers: DataFrame | None, *also: str) -> DataFrame:
+    """Nearest saved centroid per point; without a model every point gets 3. Keeps the columns ``also``."""
     if centers is None:
-        return points.select("user_id", F.lit(3).alias("cluster_id"), F.lit(None).cast("double").alias("distance"))
+        return points.select("user_id", *also, F.lit(3).alias("cluster_id"), F.lit(None).cast("double").alias("distance"))
     rows = sorted(centers.collect(), key=lambda r: r["cluster_id"])
     if not rows:
-        return predict_segment(points, None)
+        return predict_segment(points, None, *also)
     ids = [r["cluster_id"] for r in rows]
     near = nearest_center(F.col("z"), [list(r["center"]) for r in rows])
     id_map = F.element_at(F.array(*[F.lit(i) for i in ids]), near["cluster_id"] + 1)
-    return points.select("user_id", id_map.cast("int").alias("cluster_id"), F.sqrt(near["d2"]).alias("distance"))
+    return points.select("user_id", *also, id_map.cast("int").alias("cluster_id"), F.sqrt(near["d2"]).alias("distance"))
 
 
 # ---------------------------------------------------------------- silhouette

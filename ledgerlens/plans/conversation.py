@@ -25,6 +25,9 @@ from ledgerlens.sources import snapshots
 APPEND_SCHEMA = ("request_id BIGINT, id BIGINT, user_id BIGINT, user_message STRING, ai_response STRING, "
                  "timestamp TIMESTAMP_NTZ")
 
+# Times in JSON documents keep their microseconds.
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def recent_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co.recent_chats(Tables(spark, tables_dir).chat_history)
@@ -209,5 +212,14 @@ def user_context(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
            .select("user_id", "user", "segment", F.coalesce("transactions", empty_txn).alias("transactions"),
                    "forecast", F.coalesce("recommendations", empty_rec).alias("recommendations")))
     out_dir = out_dir or run_dir(spark, "user_context")
-    doc.write.mode("overwrite").json(out_dir)
-    return spark.read.schema(doc.schema).json(out_dir)
+    doc.write.option("timestampNTZFormat", JSON_TIME).json(out_dir)
+    return spark.read.schema(doc.schema).option("timestampNTZFormat", JSON_TIME).json(out_dir)
+
+
+def user_context_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The written context documents read back, one column per field."""
+    return user_context(spark, tables_dir, out_dir).select(
+        "user_id", "user.username", "user.email", "user.full_name", "user.role", "user.cluster_id",
+        "segment.segment_name", "segment.segment_description", "transactions", "forecast.dates", "forecast.values",
+        "forecast.current_balance", "forecast.predicted_balance", "forecast.trend", "forecast.summary",
+        "forecast.error", "recommendations")

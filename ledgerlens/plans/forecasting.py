@@ -149,6 +149,12 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fo.backtest(fo.customer_series(t.bank_users, t.ledger))
 
 
+def alert_backtest(spark: SparkSession, tables_dir: str, days: int = fo.HORIZON) -> DataFrame:
+    """Whether low-balance alerts for each customer's last ``days`` days would have come true."""
+    t = Tables(spark, tables_dir)
+    return fo.alert_backtest(fo.customer_series(t.bank_users, t.ledger), days)
+
+
 def segment_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers per segment and forecast outcome ('none' without a forecast)."""
     t = Tables(spark, tables_dir)

@@ -114,6 +114,13 @@ def cosine_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ro.cosine_search(Tables(spark, tables_dir).bank_products, ro.default_profiles(spark))
 
 
+def message_product_search(spark: SparkSession, tables_dir: str, k: int = 3, encode=None,
+                           dim: int = ro.DIMENSION) -> DataFrame:
+    """Best ``k`` products for every incoming message, by a caller's text encoder if given."""
+    t = Tables(spark, tables_dir)
+    return ro.message_search(t.chat_requests, t.bank_products, k, encode, dim)
+
+
 def recommend_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best five products of every customer."""
     return recommendations_of(Tables(spark, tables_dir))

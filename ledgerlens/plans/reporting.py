@@ -40,6 +40,11 @@ def spending_by_category_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.spending_by_category(Tables(spark, tables_dir).ledger, None)
 
 
+def spending_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly debit per user and category with the change from the month before."""
+    return L.spending_trends(Tables(spark, tables_dir).ledger)
+
+
 def user_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment name and description of every user."""
     t = Tables(spark, tables_dir)
@@ -77,7 +82,7 @@ def admin_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None =
     t = Tables(spark, tables_dir)
     record = A.admin_dashboard(t.bank_users, t.ledger, t.segments)
     out_dir = out_dir or run_dir(spark, "admin_dashboard")
-    record.coalesce(1).write.mode("overwrite").json(out_dir)
+    record.coalesce(1).write.json(out_dir)
     return spark.read.schema(record.schema).json(out_dir)
 
 

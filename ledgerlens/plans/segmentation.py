@@ -8,9 +8,10 @@ overwritten.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.common import FEATURE_NAMES, customers
@@ -28,10 +29,9 @@ SWEEP_SCHEMA = "k INT, inertia DOUBLE, silhouette DOUBLE, clusters INT"
 REPORT_SCHEMA = "status STRING, n_users BIGINT, n_clusters BIGINT, silhouette DOUBLE"
 
 
-def customer_points(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def customer_points(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(features, scaler, points) of all customers, each written once to the
     shared folder because k-means and silhouette read them many times."""
-    t = Tables(spark, tables_dir)
     feats = materialize(fe.customer_features(t.bank_users, t.ledger), "customer_features")
     scaler = materialize(fe.scaler_stats(feats), "scaler")
     points = materialize(fe.standardized_vectors(feats, scaler), "customer_points")
@@ -47,23 +47,29 @@ def standardize_features(spark: SparkSession, tables_dir: str, model_dir: str |
     return fe.standardize_features(feats, scaler)
 
 
-def train_segments(spark: SparkSession, tables_dir: str, model_dir: str, k: int = so.K,
-                   seed: int = so.SEED) -> tuple[str, DataFrame | None, DataFrame]:
-    """Fit k-means and save scaler and centroids; returns (status, labels, points)."""
-    _, scaler, points = customer_points(spark, tables_dir)
-    n = points.count()
+def train_segments(scaler: DataFrame, points: DataFrame, model_dir: str, k: int = so.K,
+                   seed: int = so.SEED) -> tuple[str, DataFrame | None]:
+    """Fit k-means on ``customer_points`` and save scaler and centroids; returns (status, labels)."""
+    spark, n = points.sparkSession, points.count()
     if n == 0 or n < k:
-        return ("no_customers" if n == 0 else "too_few_customers"), None, points
+        return ("no_customers" if n == 0 else "too_few_customers"), None
     labels, centers = so.kmeans_segments(points, k, seed)
     snapshots.write_version(scaler, f"{model_dir}/scaler")
     snapshots.write_version(so.centers_frame(spark, centers), f"{model_dir}/centroids")
     labels = materialize(labels, "segment_labels")
-    return "ok", labels, points
+    return "ok", labels
+
+
+def write_segments(t: Tables, labels: DataFrame, model_dir: str) -> None:
+    """Write the segment rows and the users with their new segments."""
+    snapshots.write_version(so.segment_dim_upsert(t.segments), f"{model_dir}/segments")
+    snapshots.write_version(so.segment_writeback(t.bank_users, labels), f"{model_dir}/bank_users")
 
 
 def kmeans_segments(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Four k-means segments of all customers; scaler and centroids are saved."""
-    status, labels, _ = train_segments(spark, tables_dir, model_dir or run_dir(spark, "models"))
+    _, scaler, points = customer_points(Tables(spark, tables_dir))
+    status, labels = train_segments(scaler, points, model_dir or run_dir(spark, "models"))
     if labels is None:
         log.error("k-means segmentation not trained: %s", status)
         return spark.createDataFrame([], LABELS_SCHEMA)
@@ -80,7 +86,8 @@ def _report(spark: SparkSession, status: str, labels: DataFrame | None, points:
 
 def segmentation_report(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Status, scored customers, distinct labels and silhouette of the k-means labelling."""
-    status, labels, points = train_segments(spark, tables_dir, model_dir or run_dir(spark, "models"))
+    _, scaler, points = customer_points(Tables(spark, tables_dir))
+    status, labels = train_segments(scaler, points, model_dir or run_dir(spark, "models"))
     return _report(spark, status, labels, points)
 
 
@@ -102,19 +109,19 @@ def segment_writeback(spark: SparkSession, tables_dir: str, scores: DataFrame,
 def segmentation_training(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Features, scaling, k-means, segment rows, write-back and a report, end to end."""
     model_dir = model_dir or run_dir(spark, "models")
-    status, labels, points = train_segments(spark, tables_dir, model_dir)
+    t = Tables(spark, tables_dir)
+    _, scaler, points = customer_points(t)
+    status, labels = train_segments(scaler, points, model_dir)
     report = _report(spark, status, labels, points)
     if labels is not None:
-        t = Tables(spark, tables_dir)
-        snapshots.write_version(so.segment_dim_upsert(t.segments), f"{model_dir}/segments")
-        snapshots.write_version(so.segment_writeback(t.bank_users, labels), f"{model_dir}/bank_users")
+        write_segments(t, labels, model_dir)
     path = snapshots.write_version(report, f"{model_dir}/segmentation_report")
     return spark.read.parquet(path)
 
 
 def segment_count_sweep(spark: SparkSession, tables_dir: str, k_values=range(2, 9)) -> DataFrame:
     """Inertia, sampled silhouette and non-empty clusters of k-means for each k."""
-    _, _, points = customer_points(spark, tables_dir)
+    _, _, points = customer_points(Tables(spark, tables_dir))
     rows = []
     if points.isEmpty():
         return spark.createDataFrame([(k, 0.0, None, 0) for k in k_values], SWEEP_SCHEMA)
@@ -151,6 +158,24 @@ def predict_segment(spark: SparkSession, tables_dir: str, scaler: DataFrame | No
     return so.predict_segment(fe.standardized_vectors(feats, scaler), centers)
 
 
+def segment_migration(spark: SparkSession, tables_dir: str, scaler: DataFrame, centers: DataFrame,
+                      times: list[dt.datetime], model_dir: str | None = None) -> DataFrame:
+    """Customers per pair of segments held at two successive ``times``, under one saved model.
+
+    Every customer's segment at every time is written as the table
+    ``segment_history`` of the model folder.
+    """
+    t = Tables(spark, tables_dir)
+    points = fe.standardized_vectors(fe.customer_features_at(t.bank_users, t.ledger, times), scaler, "as_of")
+    path = snapshots.write_version(so.predict_segment(points, centers, "as_of"),
+                                   f"{model_dir or run_dir(spark, 'models')}/segment_history")
+    before = F.lag("cluster_id").over(Window.partitionBy("user_id").orderBy("as_of"))
+    moves = spark.read.parquet(path).select(F.to_date("as_of").alias("month"), before.alias("from_cluster_id"),
+                                            F.col("cluster_id").alias("to_cluster_id"))
+    return (moves.filter(F.col("from_cluster_id").isNotNull()).groupBy("month", "from_cluster_id", "to_cluster_id")
+            .agg(F.count(F.lit(1)).alias("customers")))
+
+
 def segment_drift(spark: SparkSession, tables_dir: str, predicted: DataFrame) -> DataFrame:
     """Customers per (stored, predicted) segment pair; NULL stored ids form their own group."""
     cust = customers(Tables(spark, tables_dir).bank_users).select(F.col("id").alias("user_id"),
