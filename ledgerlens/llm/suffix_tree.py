@@ -43,8 +43,6 @@ BLOCK_BYTES = 6_000_000
 _END = b"\n"
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _BYTE = np.uint64(8)
-# Log probabilities travel as multiples of this.
-_STEP = 1 / 8192
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -229,7 +227,7 @@ def _answer(messages: DataFrame, first: np.ndarray, divergence: float) -> DataFr
         values = counts if words else np.log10(tree_probabilities(keys, counts, first, divergence))
         replies = [values[where[a:b]] for a, b in zip(bounds, bounds[1:])]
         out = group[["block", "kind", "part"]].copy()
-        out["reply"] = [pack(r.astype(np.uint64)) if words else np.round(r / -_STEP).astype("<u2").tobytes()
+        out["reply"] = [pack(r.astype(np.uint64)) if words else r.astype("<f4").tobytes()
                         for r in replies]
         out["types"], out["tokens"] = 0, 0
         if words:
@@ -249,7 +247,7 @@ def _score(blocks: DataFrame, replies: DataFrame, types: int, tokens: int, subtr
         known = {k: r for kind, k, r in zip(replies["kind"], replies["part"], replies["reply"]) if kind == "word"}
         for kind, k, reply in zip(replies["kind"], replies["part"], replies["reply"]):
             if kind == "context":
-                logs[part == np.uint64(k)] = np.frombuffer(reply, "<u2") * -_STEP
+                logs[part == np.uint64(k)] = np.frombuffer(reply, "<f4")
         lengths = np.array([len(line) + 1 for line in lines])
         scores = np.add.reduceat(logs[np.searchsorted(asked, contexts(lines))], np.cumsum(lengths) - lengths)
 

@@ -303,6 +303,13 @@ def test_text_scores(docs, rows, none):
     assert suffix_tree.score_texts(docs, F.lit(False)).filter("n_known > 0 or score > 0").count() == 0
 
 
+def test_rare_byte_after_a_frequent_context(spark):
+    table = [(1, "a" * 5_000_000, True), (2, "a" * 9, False), (3, "a" * 9 + "b", False)]
+    docs = spark.createDataFrame(table, "doc_id BIGINT, text STRING, learn BOOLEAN")
+    score = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(docs, F.col("learn")).collect()}
+    assert score[3] < score[2] < -6 and score[3] < -8.5
+
+
 def test_sketches_estimate_common_shingles(spark):
     rng = random.Random(4)
     a = sentence(rng, "aa", 900).split()
