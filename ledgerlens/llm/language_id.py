@@ -61,10 +61,9 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     texts: dict[str, list[str]] = {}
     for lang, text in sample.orderBy("lang", "n").select("lang", "text").collect():
         texts.setdefault(lang, []).append(text)
-    # the end of a dictionary is cheapest to refer to; equal lengths keep languages comparable
-    joined = {lang: "\n".join(parts).lower().encode() for lang, parts in texts.items()}
-    size = max(min(map(len, joined.values())), 8192) if joined else 0
-    return LanguageModel({lang: content[-size:] for lang, content in joined.items()})
+    # Lengths are not evened out: a thousand characters of the right language beat a full dictionary of another,
+    # while a rare label put on texts of a common language must not draw level with it.
+    return LanguageModel({lang: "\n".join(parts).lower().encode() for lang, parts in texts.items()})
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",

@@ -256,6 +256,16 @@ def test_languages_held_out(docs, rows, none):
     assert language_id.predict_languages(none, model).count() == 0
 
 
+def test_a_rare_language_leaves_the_others_whole(spark):
+    rng = random.Random(6)
+    table = [(i, sentence(rng, "aabb"[i % 2 * 2:][:2], 60), "aabb"[i % 2 * 2:][:2]) for i in range(200)]
+    common = spark.createDataFrame(table, "doc_id BIGINT, text STRING, lang STRING")
+    rare = spark.createDataFrame([(900, "one short text", "a a")], common.schema)
+    alone = language_id.learn_languages(common).dictionaries
+    assert min(map(len, alone.values())) > 20_000
+    assert language_id.learn_languages(common.union(rare)).dictionaries == alone | {"a a": b"one short text"}
+
+
 def test_quality_separates_junk_and_follows_sites(spark):
     rng = random.Random(8)
 
