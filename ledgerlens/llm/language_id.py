@@ -23,6 +23,8 @@ SAMPLE_DOCUMENTS = 128
 SAMPLE_CHARACTERS = 2000
 # Below this share of bytes between winner and runner-up a closer look decides; a text still no clearer is rejected.
 NARROW_MARGIN = 0.002
+# Longer texts are encoded in pieces: once a text has enough of its own to refer to, a dictionary saves nothing more.
+PIECE_BYTES = 16_384
 
 _LETTER = r"\p{L}"
 
@@ -83,8 +85,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
         model = LanguageModel(dictionaries.value)
         compressors, thorough = model.compressors(), model.compressors(zstandard.STRATEGY_BTULTRA2)
 
-        def sizes_of(raw: bytes, by: list) -> dict[str, int]:
-            return {lang: len(c.compress(raw)) for lang, c in by}
+        def sizes_of(pieces: list[bytes], by: list) -> dict[str, int]:
+            return {lang: sum(len(c.compress(piece)) for piece in pieces) for lang, c in by}
 
         def ranked(sizes: dict[str, int]) -> tuple[str, float]:
             (best, lang), *others = sorted((n, lang) for lang, n in sizes.items())
@@ -97,10 +99,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
                     rows.append((UNDETERMINED, 0.0, False))
                     continue
                 raw = text.lower().encode("utf-8", "replace")
-                sizes = sizes_of(raw, compressors)
+                step = -(-len(raw) // -(-len(raw) // PIECE_BYTES))  # equal pieces, none of them a mere rest
+                pieces = [raw[at:at + step] for at in range(0, len(raw), step)]
+                sizes = sizes_of(pieces, compressors)
                 lang, margin = ranked(sizes)
                 if margin <= NARROW_MARGIN:
-                    closer = sizes_of(raw, thorough)
+                    closer = sizes_of(pieces, thorough)
                     lang, margin = ranked({k: n + closer[k] for k, n in sizes.items()})
                 rows.append((lang, 1 / (1 + math.exp(-100 * margin)), margin > NARROW_MARGIN))
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "accepted"])

@@ -266,6 +266,14 @@ def test_a_rare_language_leaves_the_others_whole(spark):
     assert language_id.learn_languages(common.union(rare)).dictionaries == alone | {"a a": b"one short text"}
 
 
+def test_long_texts_keep_a_clear_language(spark, docs):
+    rng = random.Random(7)
+    table = [(i, sentence(rng, lang, 400_000), lang) for i, lang in enumerate(["aa", "bb"])]
+    long = spark.createDataFrame(table, "doc_id BIGINT, text STRING, lang STRING")
+    got = language_id.predict_languages(long, language_id.learn_languages(docs), columns=["lang"]).collect()
+    assert all(r["lang_pred"] == r["lang"] and r["accepted"] and r["score"] > 0.6 for r in got)
+
+
 def test_quality_separates_junk_and_follows_sites(spark):
     rng = random.Random(8)
 
