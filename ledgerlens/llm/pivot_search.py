@@ -29,18 +29,15 @@ BLOCK_QUERIES = 4096
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, vector) of the vectors that take part, one per id.
+    """(id, vector) of the vectors that take part; an id may have several.
 
     Null and zero vectors and those with null, infinite or not-a-number
-    components are left out, as are vectors of another length than most. Of
-    several vectors under one id the smallest stays.
+    components are left out, as are rows without an id.
     """
     v = F.col(vector_col)
     sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = table.filter(F.col(id_col).isNotNull() & sound & F.exists(v, lambda x: x != 0)).select(
+    return table.filter(F.col(id_col).isNotNull() & sound & F.exists(v, lambda x: x != 0)).select(
         F.col(id_col).cast("bigint").alias("id"), v.cast("array<double>").alias("vector"))
-    sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.filter(F.size("vector") == (sizes[0] if sizes else 0)).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def pivot_ranks(vectors: np.ndarray, pivots: np.ndarray, reach: float, listed: int) -> np.ndarray:
@@ -57,50 +54,68 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS
             reranked: float = RERANKED) -> DataFrame:
     """The ``k`` nearest ``vectors`` found for each of ``queries``: query_id, rank, id, score.
 
-    Both have the columns of ``usable_vectors``. A query's own id is no
-    candidate. ``score`` is the inner product in double precision; ties go to
+    Both have the columns of ``usable_vectors``. Only vectors as long as the
+    query's are comparable; those under its own id are no candidates. An id with
+    several vectors can be found by each, and different vectors asked under one
+    id are answered each for itself. ``score`` is the inner product in double precision; ties go to
     the smaller id. Fewer than ``k`` other vectors are all returned. Every query
     meets every block of vectors, so no partner is out of reach.
     """
     spark = vectors.sparkSession
-    total, reach = vectors.agg(F.count(F.lit(1)), F.max(F.sqrt(F.aggregate(
-        "vector", F.lit(0.0), lambda s, x: s + x * x)))).first()
-    if not total:
+    length = F.size("vector").alias("length")
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    stored = {r[0]: r[1:] for r in vectors.groupBy(length).agg(F.count(F.lit(1)), F.max(norm)).collect()}
+    if not stored:
         return spark.createDataFrame([], "query_id BIGINT, rank INT, id BIGINT, score DOUBLE")
-    chosen = np.array([r[0] for r in vectors.orderBy(F.xxhash64("id"), "id").limit(pivots).select("vector").collect()])
-    lift = np.sqrt(np.maximum(reach ** 2 - (chosen ** 2).sum(axis=1), 0))
-    index = spark.sparkContext.broadcast(np.column_stack([chosen, lift]))
+    first = Window.partitionBy("length").orderBy(F.xxhash64("id"), "id", "vector")
+    sample = vectors.select("id", "vector", length).withColumn("n", F.row_number().over(first)).filter(F.col("n") <= pivots)
+    chosen = {}
+    for size, vector in sample.orderBy("length", "n").select("length", "vector").collect():
+        chosen.setdefault(size, []).append(vector)
+    lifted = {}
+    for size, rows in chosen.items():
+        rows = np.array(rows)
+        lift = np.sqrt(np.maximum(stored[size][1] ** 2 - (rows ** 2).sum(axis=1), 0))
+        lifted[size] = np.column_stack([rows, lift]), stored[size][1]
+    indexes = spark.sparkContext.broadcast(lifted)
 
     def search(key, queries, block) -> pd.DataFrame:
         block = block.sort_values("id")
         ids, data = block["id"].to_numpy(), np.array(block["vector"].tolist())
         out = []
         if len(ids) and len(queries):
-            files = np.ascontiguousarray(pivot_ranks(data, index.value, reach, listed).T)  # one row per pivot
+            index, reach = indexes.value[data.shape[1]]
+            files = np.ascontiguousarray(pivot_ranks(data, index, reach, listed).T)  # one row per pivot
             asked = np.array(queries["vector"].tolist())
-            zero = np.column_stack([asked, np.zeros(len(asked))]) @ index.value.T
+            zero = np.column_stack([asked, np.zeros(len(asked))]) @ index.T
             lists = np.argsort(-zero, axis=1, kind="stable")[:, :listed]
             depth = min(len(ids), max(10 * k, int(reranked * len(ids))))
-            for query_id, vector, order in zip(queries["query_id"].to_numpy(), asked, lists):
+            for query_id, query, vector, order in zip(queries["query_id"].to_numpy(), queries["query"].to_numpy(), asked, lists):
                 ranks = files[order]
                 # pivots on only one of the lists count as if they stood at its end
                 foot = (np.abs(ranks - np.arange(len(order), dtype=np.int16)[:, None]) + ranks).sum(axis=0, dtype=np.int32)
+                foot[ids == query_id] = np.iinfo(np.int32).max  # takes no place from the others
                 near = np.flatnonzero(foot <= np.partition(foot, depth - 1)[depth - 1])
                 near = near[ids[near] != query_id]
                 score = (data[near] * vector).sum(axis=1)
                 best = np.lexsort((ids[near], -score))[:k]
-                out.append(pd.DataFrame({"query_id": query_id, "id": ids[near][best], "score": score[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []}).astype(
-            {"query_id": "int64", "id": "int64"})
-
-    blocks = -(-total // BLOCK_VECTORS)
-    groups = -(-queries.count() // BLOCK_QUERIES) or 1
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    deal = lambda c, n: F.pmod(F.xxhash64(c, F.lit("deal")), F.lit(n)).cast("int")
-    asked = queries.select(F.col("id").alias("query_id"), "vector", deal("id", groups).alias("g"), every(blocks).alias("b"))
-    stored = vectors.select("id", "vector", deal("id", blocks).alias("b"), every(groups).alias("g"))
-    found = asked.groupBy("g", "b").cogroup(stored.groupBy("g", "b")).applyInPandas(
-        search, "query_id BIGINT, id BIGINT, score DOUBLE")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+                out.append(pd.DataFrame({"query_id": query_id, "query": query, "id": ids[near][best], "score": score[best]}))
+        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "query": [], "id": [], "score": []}).astype(
+            {"query_id": "int64", "query": "int64", "id": "int64"})
+
+    asked = queries.select(F.col("id").alias("query_id"), F.xxhash64("vector").alias("query"), "vector", length)
+    asked = asked.dropDuplicates(["query_id", "query"])
+    counts = {r[0]: r[1] for r in asked.groupBy("length").count().collect()}
+    parts = spark.createDataFrame([(size, -(-n // BLOCK_VECTORS), -(-counts.get(size, 1) // BLOCK_QUERIES))
+                                   for size, (n, _) in stored.items()], "length INT, blocks INT, groups INT")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    deal = lambda n, *c: F.pmod(F.xxhash64(*c, F.lit("deal")), F.col(n)).cast("int")
+    asked = asked.join(F.broadcast(parts), "length").select(
+        "query_id", "query", "vector", "length", deal("groups", "query_id", "query").alias("g"), every("blocks").alias("b"))
+    held = vectors.select("id", "vector", length).join(F.broadcast(parts), "length").select(
+        "id", F.col("vector").alias("vector"), "length", deal("blocks", "id", "vector").alias("b"), every("groups").alias("g"))
+    found = asked.groupBy("length", "g", "b").cogroup(held.groupBy("length", "g", "b")).applyInPandas(
+        search, "query_id BIGINT, query BIGINT, id BIGINT, score DOUBLE")
+    order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "id", "score")

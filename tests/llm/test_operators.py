@@ -244,6 +244,16 @@ def test_nearest_vectors(spark):
     assert pivot_search.nearest(few.filter("id < 0"), few, 20).count() == 0
 
 
+def test_every_vector_of_an_id_can_be_found(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (2, [3.0, 0.0]), (3, [2.0, 2.0]), (4, [5.0]), (5, [2.0])],
+                                  "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    vectors = pivot_search.usable_vectors(table, "vec_id", "embedding")
+    got = pivot_search.nearest(vectors, vectors.filter("id <> 3"), 5).collect()
+    assert sorted(map(tuple, got)) == [
+        (1, 1, 2, 3.0), (1, 2, 3, 2.0), (1, 3, 2, 0.0), (2, 1, 3, 2.0), (2, 1, 3, 6.0), (2, 2, 1, 0.0), (2, 2, 1, 3.0),
+        (4, 1, 5, 10.0), (5, 1, 4, 10.0)]
+
+
 def test_languages_held_out(docs, rows, none):
     model = language_id.learn_languages(docs.filter("doc_id % 4 > 0"))
     got = language_id.predict_languages(docs, model)
