@@ -13,6 +13,9 @@ DataFrame out); ``queries`` applies them to the stored tables:
 - ``pivot_search``: nearest neighbours by a permutation index
 - ``packing``: cost-balanced packing of documents into sequences
 - ``bottom_k``: bottom-k sketches of word shingles
+- ``vector_codes``: vectors compressed to short codes by product quantization
+- ``exact_copies``: exact duplicates by two passes over a Bloom filter
+- ``word_runs``: stretches in which the same few words repeat
 
 Functions that run inside tasks are shipped by value, so executors need no
 installed copy of this package.

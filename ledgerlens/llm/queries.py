@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (bottom_k, language_id, packing, pivot_search, prefix_bpe, simhash, site_quality, suffix_tree,
-                            token_store, url_rules)
-from ledgerlens.session import run_dir
+from ledgerlens.llm import (bottom_k, exact_copies, language_id, packing, pivot_search, prefix_bpe, simhash, site_quality,
+                            suffix_tree, token_store, url_rules, vector_codes, word_runs)
+from ledgerlens.llm.groups import join_groups
+from ledgerlens.session import materialize, run_dir
 
 # (host, path, verdict)
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
@@ -126,3 +128,37 @@ def document_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
         bottom_k.digest(F.col("edited_sketch")).alias("edited_fingerprint"),
         bottom_k.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
         bottom_k.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every vector, with the total error of its label and a digest of the codebooks."""
+    vectors = vector_codes.integer_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", "label")
+    code = vector_codes.learn_code(vectors)
+    if code is None:
+        return spark.createDataFrame([], "vec_id BIGINT, code STRING, error BIGINT, label_error BIGINT, codebooks_sha256 STRING")
+    entries = ",".join(str(x) for book in code.codebooks for x in book.ravel().tolist())
+    rows = materialize(vector_codes.encode_vectors(vectors, code), "vector-codes")
+    labels = rows.groupBy("label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("rows"))
+    digits = F.transform("code", lambda n: F.lpad(F.hex(n), 2, "0"))
+    return join_groups(rows, labels, ["label"], "rows").select(
+        F.col("id").alias("vec_id"), F.lower(F.array_join(digits, "")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stands for each one with the same text."""
+    found = exact_copies.find_copies(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in each document, and digests of all runs and of the text without them."""
+    found = word_runs.with_word_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("-1000 * longest.length DIV longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
