@@ -39,6 +39,7 @@ DIVERGENCE = 0.3
 DISCOUNT = 0.8
 
 BLOCK_BYTES = 6_000_000
+BLOCK_DOCUMENTS = 2 ** 16
 
 _END = b"\n"
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -87,9 +88,9 @@ def contexts(lines: list[bytes]) -> np.ndarray:
 
 
 def subtree(codes: np.ndarray, subtrees: int) -> np.ndarray:
-    """Which subtree holds a context: depends on its last two bytes only."""
-    last_two = codes >> np.uint64(8 * (DEPTH - 1))
-    return ((last_two * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(subtrees)
+    """Which subtree holds a context: depends on its last three bytes only."""
+    last_three = codes >> np.uint64(8 * (DEPTH - 2))
+    return ((last_three * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(subtrees)
 
 
 def _smoothed(counts: np.ndarray, total: np.ndarray, types: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -97,28 +98,51 @@ def _smoothed(counts: np.ndarray, total: np.ndarray, types: np.ndarray, shorter:
     return np.where(total > 0, kept / np.maximum(total, 1), shorter)
 
 
-def first_levels(pairs: np.ndarray) -> np.ndarray:
-    """Next-byte probabilities after each single byte, from a 256 x 256 table of counts."""
-    single = (pairs > 0).sum(axis=0)
-    root = _smoothed(single, single.sum(), (single > 0).sum(), np.full(256, 1 / 256))
-    return _smoothed(pairs, pairs.sum(axis=1, keepdims=True), (pairs > 0).sum(axis=1, keepdims=True), root[None])
+class ShortContexts:
+    """The tree's contexts of no more than two bytes, which all subtrees share.
 
+    ``triples`` are two bytes, latest first, and the one that followed them, as
+    sorted distinct numbers; ``counts`` says after how many different third
+    bytes. There can't be more than 2^24 of them.
+    """
 
-def tree_probabilities(codes: np.ndarray, counts: np.ndarray, first: np.ndarray,
+    def __init__(self, triples: np.ndarray, counts: np.ndarray, divergence: float = DIVERGENCE):
+        pairs = np.bincount(triples >> 16 << 8 | triples & 255, minlength=65536).reshape(256, 256)
+        single = (pairs > 0).sum(axis=0)
+        root = _smoothed(single, single.sum(), (single > 0).sum(), np.full(256, 1 / 256))
+        self.single = _smoothed(pairs, pairs.sum(axis=1, keepdims=True), (pairs > 0).sum(axis=1, keepdims=True), root[None])
+        shorter = self.single[triples >> 16, triples & 255]
+        context = triples >> 8
+        total, types = np.bincount(context, counts, 65536), np.bincount(context, minlength=65536)
+        longer = _smoothed(counts, total[context], types[context], shorter)
+        kept = np.bincount(context, counts * np.log(longer / shorter), 65536) > divergence * types
+        self.triples, self.known = triples.astype(np.int32), np.where(kept[context], longer, shorter)
+        self.unseen = np.where(kept, DISCOUNT * types / np.maximum(total, 1), 1)
+
+    def probabilities(self, triples: np.ndarray) -> np.ndarray:
+        """The probability of each last byte after the two before it."""
+        p = self.single[triples >> 16, triples & 255] * self.unseen[triples >> 8]
+        if len(self.triples):
+            at = np.minimum(np.searchsorted(self.triples, triples.astype(np.int32)), len(self.triples) - 1)
+            p = np.where(self.triples[at] == triples, self.known[at], p)
+        return p
+
+
+def tree_probabilities(codes: np.ndarray, counts: np.ndarray, short: ShortContexts,
                        divergence: float = DIVERGENCE) -> np.ndarray:
     """The probability of each code's last byte after its longest kept context.
 
     ``codes`` are the distinct ones of whole subtrees, sorted; ``counts`` may be zero.
     """
     levels, keys, n = [], codes, counts
-    for _ in range(DEPTH - 1):  # drop the oldest byte of every context
+    for _ in range(DEPTH - 2):  # drop the oldest byte of every context
         shorter, where = np.unique(keys >> np.uint64(16) << _BYTE | keys & np.uint64(255), return_inverse=True)
         levels.append((keys, n, where))
         keys, n = shorter, np.bincount(where, n > 0, len(shorter))
-    p = first.ravel()[keys.astype(np.int64)]
+    p = short.probabilities(keys.astype(np.int64))
     for keys, n, where in reversed(levels):
         shorter = p[where]
-        starts = np.flatnonzero(np.diff(keys >> _BYTE, prepend=np.uint64(2 ** 63)))
+        starts = _starts(keys >> _BYTE)
         sizes = np.diff(np.append(starts, len(keys)))
         total, types = np.add.reduceat(n, starts), np.add.reduceat((n > 0).astype(float), starts)
         longer = _smoothed(n, np.repeat(total, sizes), np.repeat(types, sizes), shorter)
@@ -134,6 +158,11 @@ _BLOCK_ARROW = pa.schema([
     ("doc_ids", pa.list_(pa.int64())), ("train", pa.list_(pa.bool_())), ("text", pa.binary())])
 
 
+def _starts(codes: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal codes begins; codes have less than 63 bits."""
+    return np.flatnonzero(np.diff(codes, prepend=np.uint64(2 ** 63)))
+
+
 def _word_keys(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
@@ -142,11 +171,10 @@ def _block_rows(block: int, doc_ids: list, train: list[bool], docs: list[list[by
     """One block as rows: its documents, and its messages of kinds ``context`` and ``word``."""
     lines = [b" ".join(words) for words in docs]
     codes = contexts(lines)
-    learned = np.repeat(np.array(train), [len(line) + 1 for line in lines])
-    asked = np.unique(codes)
-    known, times = np.unique(codes[learned], return_counts=True)
-    counts = np.zeros(len(asked), np.uint64)
-    counts[np.searchsorted(asked, known)] = times
+    learned = np.repeat(np.array(train, np.uint64), [len(line) + 1 for line in lines])
+    codes = np.sort(codes << np.uint64(1) | learned)
+    starts = _starts(codes >> np.uint64(1))
+    asked, counts = codes[starts] >> np.uint64(1), np.add.reduceat(codes & np.uint64(1), starts)
     text = zstandard.ZstdCompressor(level=1).compress(_END.join(lines))
     rows = [{"block": block, "kind": "documents", "doc_ids": doc_ids, "train": train, "text": text,
              "keys": pack_sorted(asked)}]
@@ -187,7 +215,7 @@ def _gather(docs: DataFrame, subtrees: int) -> DataFrame:
                 text = text.as_py()
                 held.append(words_of(text))
                 size += len(text or "") + 1
-                if size >= BLOCK_BYTES:
+                if size >= BLOCK_BYTES or len(ids) == BLOCK_DOCUMENTS:
                     yield close()
                     n, ids, train, held, size = n + 1, [], [], [], 0
         if ids:
@@ -195,36 +223,35 @@ def _gather(docs: DataFrame, subtrees: int) -> DataFrame:
     return docs.mapInArrow(run, _BLOCK_SCHEMA)
 
 
-def _pair_counts(messages: DataFrame) -> np.ndarray:
-    """After how many different bytes each pair of bytes stands; at most 65,536 sums reach the driver."""
+def _short_contexts(messages: DataFrame, divergence: float) -> ShortContexts:
+    """Count after how many different bytes each three bytes stand; only these sums reach the driver."""
     def run(batches):
-        found = np.zeros(0, np.uint64)
         for batch in batches:
+            found = []
             for keys, counts in zip(batch.column(0), batch.column(1)):
                 codes = unpack_sorted(keys.as_py())[unpack(counts.as_py()) > 0]
-                last_two = codes >> np.uint64(8 * (DEPTH - 1)) << _BYTE | codes & np.uint64(255)
-                found = np.union1d(found, last_two)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64))], names=["triple"])
-    triples = messages.select("keys", "counts").mapInArrow(run, "triple BIGINT").distinct()
-    pair = F.expr("shiftright(triple, 16) * 256 + (triple & 255)")
-    pairs = np.zeros(65536)
-    for at, n in triples.groupBy(pair.alias("pair")).count().collect():
-        pairs[at] = n
-    return pairs.reshape(256, 256)
-
-
-def _answer(messages: DataFrame, first: np.ndarray, divergence: float) -> DataFrame:
+                found.append(codes >> np.uint64(8 * (DEPTH - 2)) << _BYTE | codes & np.uint64(255))
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)).astype(np.int64))], names=["four"])
+    fours = messages.select("keys", "counts").mapInArrow(run, "four BIGINT").distinct()
+    triple = F.expr("shiftright(four, 16) * 256 + (four & 255)")
+    sums = fours.groupBy(triple.alias("triple")).count().orderBy("triple").toArrow()
+    return ShortContexts(*[c.to_numpy() for c in sums.columns], divergence)
+
+
+def _answer(messages: DataFrame, short: ShortContexts, divergence: float) -> DataFrame:
     """For every message the values it asked for, in its order: counts of words, log probabilities of contexts.
 
     ``types`` and ``tokens`` hold what a part of the words adds to the vocabulary and to the corpus.
     """
+    shared = messages.sparkSession.sparkContext.broadcast(short)
+
     def run(group: pd.DataFrame) -> pd.DataFrame:
         asked = [unpack_sorted(k) for k in group["keys"]]
         keys, where = np.unique(np.concatenate(asked), return_inverse=True)
         counts = np.bincount(where, np.concatenate([unpack(c) for c in group["counts"]]), len(keys))
         bounds = np.cumsum([0, *map(len, asked)])
         words = group["kind"].iloc[0] == "word"
-        values = counts if words else np.log10(tree_probabilities(keys, counts, first, divergence))
+        values = counts if words else np.log10(tree_probabilities(keys, counts, shared.value, divergence))
         replies = [values[where[a:b]] for a, b in zip(bounds, bounds[1:])]
         out = group[["block", "kind", "part"]].copy()
         out["reply"] = [pack(r.astype(np.uint64)) if words else r.astype("<f4").tobytes()
@@ -248,8 +275,11 @@ def _score(blocks: DataFrame, replies: DataFrame, types: int, tokens: int, subtr
         for kind, k, reply in zip(replies["kind"], replies["part"], replies["reply"]):
             if kind == "context":
                 logs[part == np.uint64(k)] = np.frombuffer(reply, "<f4")
-        lengths = np.array([len(line) + 1 for line in lines])
-        scores = np.add.reduceat(logs[np.searchsorted(asked, contexts(lines))], np.cumsum(lengths) - lengths)
+        # one sort by context brings the codes into the order of ``asked``; the document rides in the free bits
+        number = np.repeat(np.arange(len(lines), dtype=np.uint64), [len(line) + 1 for line in lines])
+        codes = np.sort(contexts(lines) << np.uint64(16) | number)
+        starts = _starts(codes >> np.uint64(16))
+        scores = np.bincount(codes.astype(np.uint16), np.repeat(logs, np.diff(np.append(starts, len(codes)))), len(lines))
 
         docs = [line.split() for line in lines]
         every = list({_END}.union(*docs))
@@ -291,8 +321,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     subtrees = max(64, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     gathered = materialize(_gather(rows, subtrees), "suffix-tree-blocks")
     messages = gathered.filter("kind <> 'documents'")
-    first = first_levels(_pair_counts(messages.filter("kind = 'context'")))
-    replies = materialize(_answer(messages, first, divergence), "suffix-tree-replies")
+    short = _short_contexts(messages.filter("kind = 'context'"), divergence)
+    replies = materialize(_answer(messages, short, divergence), "suffix-tree-replies")
     types, tokens = replies.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     blocks = gathered.filter("kind = 'documents'").select("block", "doc_ids", "train", "text", "keys")
     return _score(blocks, replies.select("block", "kind", "part", "reply"), types, tokens, subtrees)

@@ -309,9 +309,14 @@ def test_suffix_tree_probabilities_add_up():
     every = np.unique(np.concatenate([codes, after | np.arange(256, dtype=np.uint64)]))
     counts = np.zeros(len(every))
     counts[np.searchsorted(every, codes)] = n
-    first = suffix_tree.first_levels(np.random.default_rng(0).integers(0, 3, (256, 256)))
-    assert np.allclose(first.sum(axis=1), 1)
-    p = suffix_tree.tree_probabilities(every, counts, first)
+    rng = np.random.default_rng(0)
+    triples = np.unique(np.concatenate([rng.integers(0, 1 << 24, 100_000), (after >> np.uint64(32)).astype(int) << 8 | rng.integers(0, 256, 40)]))
+    short = suffix_tree.ShortContexts(triples, rng.integers(1, 30, len(triples)))
+    assert np.allclose(short.single.sum(axis=1), 1)
+    contexts = np.append(rng.integers(0, 1 << 16, 50), int(after >> np.uint64(32)))
+    sums = short.probabilities((contexts[:, None] << 8 | np.arange(256)).ravel()).reshape(-1, 256).sum(axis=1)
+    assert np.allclose(sums, 1)
+    p = suffix_tree.tree_probabilities(every, counts, short)
     assert math.isclose(p[every >> np.uint64(8) == after >> np.uint64(8)].sum(), 1, rel_tol=1e-9)
 
 
@@ -331,6 +336,45 @@ def test_text_scores(docs, rows, none):
     assert suffix_tree.score_texts(docs, F.lit(False)).filter("n_known > 0 or score > 0").count() == 0
 
 
+def scores_by_definition(texts, learned):
+    """The log probability of each text from plain dictionaries, one per length of context."""
+    def events(text):
+        line = "\n" + " ".join(lower(text).split()) + "\n"
+        return [((("\0" * 4 + line)[i + 4 - 5:i + 4] if i >= 1 else ""), line[i]) for i in range(1, len(line))]
+    depth = 5
+    levels = [collections.defaultdict(collections.Counter) for _ in range(depth + 1)]
+    for text in learned:
+        for context, byte in events(text):
+            levels[depth][context][byte] += 1
+    for d in range(depth, 0, -1):
+        for context, following in levels[d].items():
+            levels[d - 1][context[1:]].update(following.keys())
+    known = {}
+
+    def p(context, byte):
+        if (context, byte) not in known:
+            shorter = p(context[1:], byte) if context else 1 / 256
+            following = levels[len(context)][context]
+            total, types = sum(following.values()), len(following)
+
+            def longer(b, n, less):
+                return (max(n - 0.8, 0) + 0.8 * types * less) / total
+            if total and len(context) > 1:
+                gain = sum(n * math.log(longer(b, n, p(context[1:], b)) / p(context[1:], b)) for b, n in following.items())
+            known[context, byte] = longer(byte, following[byte], shorter) if total and (
+                len(context) < 2 or gain > 0.3 * types) else shorter
+        return known[context, byte]
+    return [sum(math.log10(p(*e)) for e in events(t)) for t in texts]
+
+
+def test_tree_scores_match_their_definition(spark):
+    rng = random.Random(9)
+    texts = [sentence(rng, "aabb"[i % 2 * 2:][:2], rng.randint(1, 40)) for i in range(30)] + ["", "a", "Zoo"]
+    docs = spark.createDataFrame([(i, t, i % 4 > 0) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING, learn BOOLEAN")
+    got = [r["score"] for r in suffix_tree.score_texts(docs, F.col("learn")).orderBy("doc_id").collect()]
+    assert np.allclose(got, scores_by_definition(texts, [t for i, t in enumerate(texts) if i % 4]), rtol=1e-5)
+
+
 def test_rare_byte_after_a_frequent_context(spark):
     table = [(1, "a" * 5_000_000, True), (2, "a" * 9, False), (3, "a" * 9 + "b", False)]
     docs = spark.createDataFrame(table, "doc_id BIGINT, text STRING, learn BOOLEAN")
