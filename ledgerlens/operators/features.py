@@ -22,6 +22,7 @@ from ledgerlens.functions.common import (
     whole_days_between,
     zero_if_null,
 )
+from ledgerlens.operators.profiles import merge_states, profile_of, profile_states
 
 _CAT_COLS = tuple(f"spending_{c.lower()}" for c in FEATURE_CATEGORIES)
 
@@ -93,14 +94,20 @@ def customer_features_at(users: DataFrame, ledger: DataFrame, times: list[_dt.da
     """``customer_features`` as they stood at each of ``times``, with the time as ``as_of``.
 
     Only ledger rows dated before a time count for it. The ledger is scanned
-    once: each row is counted towards every later time before the shuffle,
-    which carries one partial profile per user and time.
+    once: each row counts towards the stretch between two times it lies in, and
+    the profile at a time merges those of all stretches before it.
     """
-    moments = F.array(*[as_of_literal(t) for t in times])
-    past = (ledger.select("user_id", "date", "category", "debit", "balance")
-            .withColumn("as_of", F.explode(F.filter(moments, lambda t: F.col("date") < t))))
+    moments = F.array(*[as_of_literal(t) for t in sorted(times)])
+    stretch = F.size(F.filter(moments, lambda t: t <= F.col("date")))
+    states = profile_states(ledger.withColumn("stretch", stretch), "stretch").withColumn(
+        "as_of", F.explode(F.slice(moments, F.col("stretch") + 1, len(times))))
     cust = customers(users).select(F.col("id").alias("user_id"), F.explode(moments).alias("as_of"))
-    return _features_of(cust, ledger_profile(past, "as_of"), F.col("as_of"), "as_of")
+    return _features_of(cust, profile_of(merge_states(states, "as_of")), F.col("as_of"), "as_of")
+
+
+def features_of_states(states: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The 13 features of every user with a merged ledger profile."""
+    return _features_of(states.select("user_id"), profile_of(states), as_of_literal(as_of))
 
 
 def _features_of(cust: DataFrame, profile: DataFrame, as_of: Column, *by: str) -> DataFrame:

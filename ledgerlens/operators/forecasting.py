@@ -106,30 +106,26 @@ FIT_OUTPUT = ("user_id bigint, n int, last_day date, current double, sse double,
 _MODEL_FIELDS = ("sse", "alpha", "beta", "gamma", "level", "slope", "season")
 
 
-def fit_series_batch(ys: list, ns: np.ndarray) -> list[dict]:
-    """Grid-search fits of a batch of series, vectorised over (series x grid).
+GridFits = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-    ``ys[i]`` holds at least ``ns[i] >= 7`` values; only the first ``ns[i]``
-    are used. Arithmetic follows the model text operation by operation, so a
-    scalar loop gives the same doubles.
-    """
-    u = len(ys)
-    if u == 0:
-        return []
-    grid = np.array(_grid_points(True))
-    trend_ok = grid[:, 2] == 0.0
-    g = len(grid)
-    n = np.asarray(ns, dtype=np.int64)
-    t_max = int(n.max())
-    y = np.zeros((u, t_max))
+
+def padded(ys: list, ns: np.ndarray) -> np.ndarray:
+    """The first ``ns[i]`` values of every series as one row each, with zeros after them."""
+    y = np.zeros((len(ys), int(ns.max(initial=0))))
     for i, arr in enumerate(ys):
-        y[i, : n[i]] = np.asarray(arr[: n[i]], dtype=np.float64)
+        y[i, : ns[i]] = np.asarray(arr[: ns[i]], dtype=np.float64)
+    return y
+
+
+def start_fits(y: np.ndarray, n: np.ndarray) -> GridFits:
+    """Level, slope, season and squared error of every series and grid point before its first day."""
+    u, g = len(y), len(_grid_points(True))
     seasonal = n >= SEASONAL_DAYS
     first = np.zeros(u)
     second = np.zeros(u)
     for k in range(SEASON):
         first = first + y[:, k]
-        second = second + np.where(seasonal, y[:, min(k + SEASON, t_max - 1)], 0.0)
+        second = second + np.where(seasonal, y[:, min(k + SEASON, y.shape[1] - 1)], 0.0)
     l_seas = first / SEASON
     b_seas = (second / SEASON - l_seas) / SEASON
     last = y[np.arange(u), n - 1]
@@ -138,14 +134,19 @@ def fit_series_batch(ys: list, ns: np.ndarray) -> list[dict]:
     l0 = np.where(seasonal, l_seas, l_trend)
     b0 = np.where(seasonal, b_seas, b_trend)
     s0 = np.where(seasonal[:, None], y[:, :SEASON] - l_seas[:, None], 0.0)
+    return np.repeat(l0[:, None], g, axis=1), np.repeat(b0[:, None], g, axis=1), np.repeat(s0[:, None, :], g, axis=1), np.zeros(
+        (u, g))
+
+
+def advance_fits(fits: GridFits, y: np.ndarray, n: np.ndarray) -> GridFits:
+    """``fits`` after the next ``n[i]`` days of each series; the season starts with the day that follows."""
+    grid = np.array(_grid_points(True))
     alpha, beta, gamma = grid[:, 0][None, :], grid[:, 1][None, :], grid[:, 2][None, :]
     ab = alpha * beta
-    lvl = np.repeat(l0[:, None], g, axis=1)
-    slp = np.repeat(b0[:, None], g, axis=1)
-    sea = np.repeat(s0[:, None, :], g, axis=1)
-    sse = np.zeros((u, g))
+    lvl, slp, sea, sse = fits
+    sea = sea.copy()
     head = 0
-    for t in range(t_max):
+    for t in range(int(n.max(initial=0))):
         live = (t < n)[:, None]
         obs = y[:, t][:, None]
         s1 = sea[:, :, head]
@@ -160,13 +161,32 @@ def fit_series_batch(ys: list, ns: np.ndarray) -> list[dict]:
             stopped = ~live[:, 0]
             sea[stopped] = np.roll(sea[stopped], 1, axis=2)
         head = head_next
-    sea = np.roll(sea, -head, axis=2)
-    sse = np.where(seasonal[:, None] | trend_ok[None, :], sse, np.inf)
+    return lvl, slp, np.roll(sea, -head, axis=2), sse
+
+
+def best_fits(fits: GridFits, seasonal: np.ndarray) -> list[dict]:
+    """The grid point with the least squared error for every series."""
+    grid = np.array(_grid_points(True))
+    lvl, slp, sea, sse = fits
+    sse = np.where(seasonal[:, None] | (grid[:, 2] == 0.0)[None, :], sse, np.inf)
     best = np.argmin(sse, axis=1)
-    rows = np.arange(u)
-    return [{"sse": float(sse[i, best[i]]), "alpha": float(grid[best[i], 0]), "beta": float(grid[best[i], 1]),
-             "gamma": float(grid[best[i], 2]), "level": float(lvl[i, best[i]]), "slope": float(slp[i, best[i]]),
-             "season": [float(v) for v in sea[i, best[i]]]} for i in rows]
+    return [{"sse": float(sse[i, b]), "alpha": float(grid[b, 0]), "beta": float(grid[b, 1]), "gamma": float(grid[b, 2]),
+             "level": float(lvl[i, b]), "slope": float(slp[i, b]), "season": [float(v) for v in sea[i, b]]}
+            for i, b in enumerate(best)]
+
+
+def fit_series_batch(ys: list, ns: np.ndarray) -> list[dict]:
+    """Grid-search fits of a batch of series, vectorised over (series x grid).
+
+    ``ys[i]`` holds at least ``ns[i] >= 7`` values; only the first ``ns[i]``
+    are used. Arithmetic follows the model text operation by operation, so a
+    scalar loop gives the same doubles.
+    """
+    if not len(ys):
+        return []
+    n = np.asarray(ns, dtype=np.int64)
+    y = padded(ys, n)
+    return best_fits(advance_fits(start_fits(y, n), y, n), n >= SEASONAL_DAYS)
 
 
 def _fit_partition(batches):
