@@ -331,7 +331,9 @@ def forecast_payload(users: DataFrame, eligibility: DataFrame, outlook: DataFram
 
 
 def held_out_forecasts(series: DataFrame, holdout: int, min_days: int) -> DataFrame:
-    """(user_id, last_day, actual, predicted) of each series' last ``holdout`` days, fitted on the days before.
+    """(user_id, last_day, before, actual, predicted) of each series' last ``holdout`` days, fitted on the days before.
+
+    ``before`` is the last balance that the fit has seen.
 
     Series of fewer than ``min_days`` days are left out. The series are built
     once and written; the fit and the comparison both read that table.
@@ -341,8 +343,8 @@ def held_out_forecasts(series: DataFrame, holdout: int, min_days: int) -> DataFr
         F.slice("y", F.col("n") - holdout + 1, holdout).alias("actual"), (F.col("n") - holdout).alias("n"),
         "last_day"), "held_out_series")
     fits = materialize(fit_series(s), "held_out_fits").select("user_id", F.col("m").alias("f"))
-    return fits.join(s.select("user_id", "last_day", "actual"), "user_id").select(
-        "user_id", "last_day", "actual",
+    return fits.join(s.select("user_id", "last_day", F.element_at("y", -1).alias("before"), "actual"), "user_id").select(
+        "user_id", "last_day", "before", "actual",
         forecast_values(F.col("f.level"), F.col("f.slope"), F.col("f.season"), holdout).alias("predicted"))
 
 
@@ -360,6 +362,31 @@ def alert_backtest(series: DataFrame, days: int = HORIZON) -> DataFrame:
                        F.date_add("start", F.col("actual")).alias("actual_day"), outcome.alias("outcome"))
 
 
+def select_models(series: DataFrame, days: int = HORIZON, margin: float = 0.01) -> DataFrame:
+    """The better of two models for each series of at least 7 days, fitted on the whole of it.
+
+    The balance model competes with the last balance simply staying as it is.
+    Both forecast the last ``days`` days from those before. 'unchanged' wins if
+    its mean error is smaller by more than ``margin``; series too short to tell
+    keep 'smoothing'. The result has the columns of ``model_table``, so stored
+    forecasts work with either, besides the model's name and both errors. An
+    unchanged balance is a level without slope and season.
+    """
+    def error(guess):
+        return F.aggregate(F.zip_with("actual", guess, lambda a, p: F.abs(a - p)), F.lit(0.0), lambda s, e: s + e) / days
+    held = held_out_forecasts(series, days, days + MIN_DAYS)
+    errors = held.select("user_id", error(F.col("predicted")).alias("smoothing_error"),
+                         error(F.array_repeat("before", days)).alias("unchanged_error"))
+    fits = fit_and_forecast(series).join(errors, "user_id", "left")
+    stays = F.coalesce(F.col("smoothing_error") - F.col("unchanged_error") > margin, F.lit(False))
+    flat = F.struct(*[F.lit(v).cast("double").alias(n) for n, v in (("sse", None), ("alpha", None), ("beta", None), ("gamma", None))],
+                    F.col("current").alias("level"), F.lit(0.0).alias("slope"), F.array_repeat(F.lit(0.0), SEASON).alias("season"))
+    chosen = fits.withColumn("m", F.when(stays, flat).otherwise(F.col("m")))
+    return chosen.select("user_id", F.when(stays, "unchanged").otherwise("smoothing").alias("model"), "smoothing_error",
+                         "unchanged_error", "m.alpha", "m.beta", "m.gamma", "m.level", "m.slope", "m.season", "m.sse",
+                         F.col("n").cast("int").alias("n"), "last_day")
+
+
 def backtest(series: DataFrame, holdout: int = 7, min_days: int = 21) -> DataFrame:
     """Fit on all but the last ``holdout`` days, predict them, report mae, max_error, bias."""
     errs = F.zip_with(F.col("predicted"), F.col("actual"), lambda p, a: p - a)

@@ -55,6 +55,41 @@ def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Column -> the table whose ids it holds.
+REFERENCES = {
+    ("bank_users", "cluster_id"): "segments",
+    ("ledger", "user_id"): "bank_users",
+    ("chat_history", "user_id"): "bank_users",
+}
+
+
+def dangling_references(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, value, rows): every id that its target table doesn't have.
+
+    Rows are counted per id before the shuffle, so only distinct ids meet the
+    target's ids, however many rows one of them has.
+    """
+    def dangling(name, column, target):
+        held = tables[name].filter(F.col(column).isNotNull()).groupBy(F.col(column).cast("bigint").alias("value")).agg(
+            F.count(F.lit(1)).alias("rows"))
+        known = tables[target].select(F.col("id").cast("bigint").alias("value"))
+        return held.join(known, "value", "left_anti").select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "value", "rows")
+    return reduce(DataFrame.unionByName, [dangling(*key, target) for key, target in REFERENCES.items()])
+
+
+DANGLING_REFERENCES_SQL = """
+SELECT 'bank_users' AS table_name, 'cluster_id' AS column_name, CAST(cluster_id AS BIGINT) AS value, count(*) AS rows
+FROM bank_users WHERE cluster_id IS NOT NULL AND cluster_id NOT IN (SELECT id FROM segments) GROUP BY cluster_id
+UNION ALL
+SELECT 'ledger', 'user_id', user_id, count(*) FROM ledger
+WHERE user_id NOT IN (SELECT id FROM bank_users) GROUP BY user_id
+UNION ALL
+SELECT 'chat_history', 'user_id', user_id, count(*) FROM chat_history
+WHERE user_id NOT IN (SELECT id FROM bank_users) GROUP BY user_id
+"""
+
+
 def _unique_keys(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == 1).select(column)
 

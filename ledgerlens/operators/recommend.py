@@ -68,12 +68,11 @@ def token_bucket(token: Column, dim: int = DIMENSION) -> Column:
     return F.pmod(F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint"), F.lit(dim)).cast("int")
 
 
-def term_vectors(df: DataFrame, keys: list[str], text: str = "text", dim: int = DIMENSION) -> DataFrame:
-    """(keys..., vector array<float>, norm double): token counts per bucket of each text.
+def term_counts(df: DataFrame, keys: list[str], text: str = "text", dim: int = DIMENSION) -> DataFrame:
+    """(keys..., terms map<bucket, count>, norm double): how often each bucket's tokens occur in each text.
 
     Tokens are exploded and counted per (text, bucket) with partial
-    aggregation, so long texts and many texts both scale linearly; the
-    finished vector is a materialized column, cheap to read many times.
+    aggregation, so long texts and many texts both scale linearly.
     """
     tokens = F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{Nd}]+"), lambda t: t != "")
     exploded = df.select(*keys, F.explode_outer(tokens).alias("_tok"))
@@ -81,10 +80,18 @@ def term_vectors(df: DataFrame, keys: list[str], text: str = "text", dim: int =
               .agg(F.count("_tok").alias("_n")))
     per_text = counts.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.when(F.col("_n") > 0, F.struct("_b", "_n")))).alias("_m"))
-    vec = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                      lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0)).cast("float"))
     norm = F.sqrt(F.aggregate(F.map_values("_m"), F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-    return per_text.select(*keys, vec.alias("vector"), norm.alias("norm"))
+    return per_text.select(*keys, F.col("_m").alias("terms"), norm.alias("norm"))
+
+
+def term_vectors(df: DataFrame, keys: list[str], text: str = "text", dim: int = DIMENSION) -> DataFrame:
+    """(keys..., vector array<float>, norm double): token counts per bucket of each text.
+
+    The finished vector is a materialized column, cheap to read many times.
+    """
+    vec = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
+                      lambda i: F.coalesce(F.element_at(F.col("terms"), i), F.lit(0)).cast("float"))
+    return term_counts(df, keys, text, dim).select(*keys, vec.alias("vector"), "norm")
 
 
 def unit(vec: Column, norm: Column) -> Column:
@@ -197,52 +204,78 @@ def eligibility_fallback(products: DataFrame, profiles: DataFrame) -> DataFrame:
             .unionByName(everything.select("segment_name", "need", "product_id", F.lit(True).alias("fallback"))))
 
 
-def query_vectors(profiles: DataFrame) -> DataFrame:
-    tv = term_vectors(search_query(profiles), ["segment_name", "need"], "query")
+def query_vectors(profiles: DataFrame, encode=None, dim: int = DIMENSION) -> DataFrame:
+    queries, keys = search_query(profiles), ["segment_name", "need"]
+    tv = term_vectors(queries, keys, "query") if encode is None else encoded_vectors(queries, keys, encode, dim, "query")
     return tv.select("segment_name", "need", unit(F.col("vector"), F.col("norm")).alias("qvec"))
 
 
-def cosine_search(products: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Score of every product against every profile query, ranked best first."""
-    q = query_vectors(profiles)
-    pv = product_vectors(products)
+def cosine_search(products: DataFrame, profiles: DataFrame, encode=None, dim: int = DIMENSION) -> DataFrame:
+    """Score of every product against every profile query, ranked best first.
+
+    ``encode`` (with its ``dim``) is a caller's text encoder for both sides.
+    """
+    q = query_vectors(profiles, encode, dim)
+    pv = product_vectors(products, encode, dim)
     scored = q.crossJoin(pv).select("segment_name", "need", "product_id",
                                   dot(F.col("qvec"), F.col("embedding")).alias("score"))
     w = Window.partitionBy("segment_name", "need").orderBy(F.col("score").desc(), F.col("product_id").asc())
     return scored.select("*", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def term_matches(texts: DataFrame, key: str, products: DataFrame, k: int) -> DataFrame:
+    """(key, product_id, score): cosine of each text with the products that can be among its best ``k``.
+
+    The products' terms form an inverted index. A text meets only the products
+    that share a term with it, and the products of two terms' counts add up to
+    the inner product. Products without a common term score 0; of these only the
+    ones with the smallest ids can be among the best, so ``2 k`` of them are added.
+    """
+    own = term_counts(texts, [key]).select(key, F.col("norm").alias("length"), "terms")
+    index = term_counts(product_text(products), ["product_id"]).select(
+        "product_id", F.col("norm").alias("product_length"), F.explode("terms").alias("term", "product_count"))
+    shared = own.select(key, "length", F.explode("terms").alias("term", "count")).join(index, "term").select(
+        key, "product_id", (F.col("count") * F.col("product_count")).alias("part"), (F.col("length") * F.col("product_length")).alias("lengths"))
+    first = products.select(F.col("id").alias("product_id")).orderBy("product_id").limit(2 * k)
+    none = own.select(key).crossJoin(F.broadcast(first)).select(
+        key, "product_id", F.lit(0).cast("bigint").alias("part"), F.lit(None).cast("double").alias("lengths"))
+    return shared.union(none).groupBy(key, "product_id").agg(
+        (F.sum("part") / F.coalesce(F.max("lengths"), F.lit(1.0))).alias("score"))
+
+
 def message_search(messages: DataFrame, products: DataFrame, k: int = 3, encode=None, dim: int = DIMENSION) -> DataFrame:
     """Best ``k`` products for every non-blank message (``messages``: id, message).
 
     Messages and products go through the same encoder: hashed term counts, or
-    a caller's ``encode`` with its ``dim``. The catalogue has a fixed size, so
-    the scores grow with the messages alone.
+    a caller's ``encode`` with its ``dim``. Term counts are matched through an
+    inverted index; the dense vectors of an encoder are compared with the whole
+    catalogue, which has a fixed size.
     """
-    def vectors(texts, key):
-        return term_vectors(texts, [key]) if encode is None else encoded_vectors(texts, [key], encode, dim)
-
     asked = (messages.select(F.col("id").alias("request_id"), trim_whitespace(F.col("message")).alias("text"))
              .filter("text != ''"))
-    m = vectors(asked, "request_id").select("request_id", F.col("vector").alias("a"), F.col("norm").alias("na"))
-    p = vectors(product_text(products), "product_id").select("product_id", F.col("vector").alias("b"),
-                                                              F.col("norm").alias("nb"))
-    lengths = F.col("na") * F.col("nb")
-    scored = m.crossJoin(p).select("request_id", "product_id", F.when(
-        lengths > 0, dot(F.col("a"), F.col("b")) / F.nullif(lengths, F.lit(0.0))).otherwise(F.lit(0.0)).alias("score"))
+    if encode is None:
+        scored = term_matches(asked, "request_id", products, k)
+    else:
+        m = encoded_vectors(asked, ["request_id"], encode, dim).select("request_id", F.col("vector").alias("a"), F.col("norm").alias("na"))
+        p = encoded_vectors(product_text(products), ["product_id"], encode, dim).select(
+            "product_id", F.col("vector").alias("b"), F.col("norm").alias("nb"))
+        lengths = F.col("na") * F.col("nb")
+        scored = m.crossJoin(p).select("request_id", "product_id", F.when(
+            lengths > 0, dot(F.col("a"), F.col("b")) / F.nullif(lengths, F.lit(0.0))).otherwise(F.lit(0.0)).alias("score"))
     w = Window.partitionBy("request_id").orderBy(F.round("score", 6).desc(), "product_id")
     return (scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
             .select("request_id", "rank", "product_id", "score"))
 
 
-def profile_top_k(products: DataFrame, profiles: DataFrame, k: int = TOP_K) -> DataFrame:
+def profile_top_k(products: DataFrame, profiles: DataFrame, k: int = TOP_K, encode=None,
+                  dim: int = DIMENSION) -> DataFrame:
     """Best k candidates per profile: (segment_name, need, rank, product_id, score).
 
     Written once to the shared folder: it is small, read by every customer
     join, and the planner knows the size of a finished table.
     """
     cand = eligibility_fallback(products, profiles).select("segment_name", "need", "product_id")
-    scores = cosine_search(products, profiles).select("segment_name", "need", "product_id", "score")
+    scores = cosine_search(products, profiles, encode, dim).select("segment_name", "need", "product_id", "score")
     j = cand.join(scores, ["segment_name", "need", "product_id"])
     w = Window.partitionBy("segment_name", "need").orderBy(F.col("score").desc(), F.col("product_id").asc())
     return materialize(j.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
@@ -250,13 +283,13 @@ def profile_top_k(products: DataFrame, profiles: DataFrame, k: int = TOP_K) -> D
 
 
 def recommend_top_k(customer_profiles: DataFrame, products: DataFrame, profiles: DataFrame,
-                    k: int = TOP_K) -> DataFrame:
+                    k: int = TOP_K, encode=None, dim: int = DIMENSION) -> DataFrame:
     """Top k products per customer (customer_profiles: user_id, segment_name, need).
 
     The per-profile table has at most profiles x k rows. Below the planner's
     broadcast threshold the customer side is not shuffled.
     """
-    top = profile_top_k(products, profiles, k)
+    top = profile_top_k(products, profiles, k, encode, dim)
     attrs = products.select(F.col("id").alias("product_id"), "name", "category", "interest_rate", "fees",
                             "min_balance", "tags")
     top = top.join(attrs, "product_id")

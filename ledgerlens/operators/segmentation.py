@@ -4,11 +4,10 @@
   steps), then polishes on DataFrames until the labelling is a fixed point:
   every point is nearest its own centroid (ties to the smaller label) and
   every centroid is the mean of its members.
-- ``silhouette`` never forms point pairs as rows. A bounded set of anchor
-  points is broadcast (its size is checked), and every task streams its
-  points past the anchors in NumPy blocks, emitting only per (anchor, label)
-  distance sums. Exact scoring walks all points as anchors, one bounded
-  chunk per pass; the sampled score uses one hash-chosen anchor chunk.
+- ``silhouette`` never forms point pairs as rows. Anchors and points are dealt
+  into hashed blocks; each pair of blocks is one task, which measures its
+  distances in NumPy and emits only per (anchor, label) sums. The sampled score
+  takes a hash-chosen set of anchors.
 """
 
 from __future__ import annotations
@@ -29,8 +28,9 @@ K = 4
 SEED = 42
 FREQUENCY_POS = FEATURE_NAMES.index("frequency")
 MONETARY_POS = FEATURE_NAMES.index("monetary")
-MAX_ANCHORS = 10_000
 SAMPLED_ANCHORS = 10_000
+# Points that one task holds of each side when it measures distances.
+BLOCK_POINTS = 4096
 # How far a center may lie from its members' mean, per coordinate.
 MEAN_TOLERANCE = 1e-6
 
@@ -156,96 +156,73 @@ def predict_segment(points: DataFrame, centers: DataFrame | None, *also: str) ->
 
 # ---------------------------------------------------------------- silhouette
 
-def _anchor_sums(anchor_b, label_values):
-    """mapInPandas body: per (anchor, label) sum of distances and point count."""
-    def run(batches):
-        anchors = anchor_b.value
-        a_z = anchors["z"]
-        n_a = len(a_z)
-        sums = np.zeros((n_a, len(label_values)))
-        counts = np.zeros(len(label_values), dtype=np.int64)
-        index = {lab: i for i, lab in enumerate(label_values)}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            z = np.stack(pdf["z"].to_numpy())
-            lab = pdf["label"].map(index).to_numpy()
-            for li in np.unique(lab):
-                pts = z[lab == li]
-                counts[li] += len(pts)
-                step = max(1, 4_000_000 // max(1, pts.size))
-                for start in range(0, n_a, step):
-                    block = a_z[start:start + step]
-                    d = np.sqrt(((block[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
-                    sums[start:start + step, li] += d.sum(1)
-        rows_a, rows_l = np.nonzero(np.ones_like(sums, dtype=bool))
-        yield pd.DataFrame({"anchor": rows_a.astype(np.int64), "label": [label_values[i] for i in rows_l],
-                            "dist_sum": sums[rows_a, rows_l], "cnt": counts[rows_l]})
-    return run
-
-
-def _score_anchors(points: DataFrame, anchors: pd.DataFrame, labels: list) -> pd.DataFrame:
-    """Silhouette value of each anchor against all ``points`` (user_id, z, label)."""
-    spark = points.sparkSession
-    a_z = np.stack(anchors["z"].to_numpy()) if len(anchors) else np.zeros((0, 1))
-    bc = spark.sparkContext.broadcast({"z": a_z})
-    try:
-        parts = points.select("z", "label").mapInPandas(
-            _anchor_sums(bc, labels), "anchor long, label long, dist_sum double, cnt long")
-        agg = parts.groupBy("anchor", "label").agg(F.sum("dist_sum").alias("s"), F.sum("cnt").alias("c")).toPandas()
-    finally:
-        bc.unpersist()
-    index = {lab: i for i, lab in enumerate(labels)}
-    sums = np.zeros((len(anchors), len(labels)))
-    cnts = np.zeros((len(anchors), len(labels)))
-    li = agg["label"].map(index).to_numpy()
-    ai = agg["anchor"].to_numpy()
-    sums[ai, li] = agg["s"].to_numpy()
-    cnts[ai, li] = agg["c"].to_numpy()
-    own = anchors["label"].map(index).to_numpy()
-    rows = np.arange(len(anchors))
-    c_same = cnts[rows, own]
-    a = np.where(c_same > 1, sums[rows, own] / np.maximum(c_same - 1, 1), 0.0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        mean_other = np.where(cnts > 0, sums / np.where(cnts > 0, cnts, 1), np.inf)
-    mean_other[rows, own] = np.inf
-    b = mean_other.min(axis=1)
-    m = np.maximum(a, b)
-    scores = np.where((c_same <= 1) | ~np.isfinite(b) | (m == 0), 0.0, (b - a) / np.where(m == 0, 1, m))
-    return pd.DataFrame({"user_id": anchors["user_id"].to_numpy(), "s": scores})
+def _distance_sums(_key, anchors: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
+    """Per anchor and label the sum of distances to this block's points."""
+    if anchors.empty or points.empty:
+        return pd.DataFrame({"user_id": [], "own": [], "label": [], "distance": []}).astype(
+            {"user_id": "int64", "own": "int64", "label": "int64"})
+    a_z, out = np.stack(anchors["z"].to_numpy()), []
+    for label, group in points.groupby("label"):
+        pts = np.stack(group["z"].to_numpy())
+        step = max(1, 4_000_000 // pts.size)
+        sums = [np.sqrt(((a_z[k:k + step, None, :] - pts[None, :, :]) ** 2).sum(-1)).sum(1) for k in range(0, len(a_z), step)]
+        out.append(pd.DataFrame({"user_id": anchors["user_id"], "own": anchors["label"], "label": label,
+                                 "distance": np.concatenate(sums)}))
+    return pd.concat(out)
+
+
+def silhouette_values(anchors: DataFrame, points: DataFrame) -> DataFrame:
+    """(user_id, s): the silhouette of every anchor among all ``points`` (both: user_id, z, label).
+
+    Both sides are dealt into blocks by a hash of the id, and every block of
+    anchors meets every block of points in a task of its own. The tasks hand on
+    one sum of distances per anchor and label.
+    """
+    blocks = {}
+    for side, rows in (("anchor_block", anchors), ("point_block", points)):
+        blocks[side] = max(1, math.ceil(rows.count() / BLOCK_POINTS))
+
+    def dealt(rows, own, other):
+        rows = rows.select(*[F.col(c).alias(c) for c in ("user_id", "z", "label")])  # both sides may be one table
+        return rows.withColumn(own, F.pmod(F.xxhash64("user_id"), F.lit(blocks[own])).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+    sums = (dealt(anchors, "anchor_block", "point_block").groupBy("anchor_block", "point_block")
+            .cogroup(dealt(points, "point_block", "anchor_block").groupBy("anchor_block", "point_block"))
+            .applyInPandas(_distance_sums, "user_id BIGINT, own BIGINT, label BIGINT, distance DOUBLE"))
+    members = points.groupBy("label").agg(F.count(F.lit(1)).alias("members"))
+    total = sums.groupBy("user_id", "own", "label").agg(F.sum("distance").alias("distance")).join(members, "label")
+    is_own = F.col("label") == F.col("own")
+    ab = total.groupBy("user_id").agg(
+        F.max(F.when(is_own, F.col("members"))).alias("mates"),
+        F.max(F.when(is_own & (F.col("members") > 1), F.col("distance") / (F.col("members") - 1))).alias("a"),
+        F.min(F.when(~is_own, F.col("distance") / F.col("members"))).alias("b"))
+    largest = F.greatest("a", "b")
+    s = F.when((F.col("mates") > 1) & (largest > 0), (F.col("b") - F.col("a")) / largest).otherwise(F.lit(0.0))
+    return ab.select("user_id", s.alias("s"))
 
 
 def silhouette(points: DataFrame, label_col: str = "label", sample: int | None = None,
                seed: int = SEED) -> dict:
     """Mean silhouette of a labelling of ``points`` (user_id, z, <label_col>).
 
-    ``sample=None`` is exact: all points serve as anchors, ``MAX_ANCHORS`` per
-    pass. With ``sample`` set, the ``sample`` points with the smallest hashes are scored against all points (error <= 0.05 with
-    probability >= 0.99 for 10,000 anchors, by Hoeffding's bound).
+    ``sample=None`` is exact: every point is an anchor. With ``sample`` set, the
+    ``sample`` points with the smallest hashes are scored against all points
+    (error <= 0.05 with probability >= 0.99 for 10,000 anchors, by Hoeffding's
+    bound). Only the mean and the size of each label reach the driver.
     Returns dict(silhouette, n_points, n_labels, anchors).
     """
     pts = points.select("user_id", "z", F.col(label_col).cast("long").alias("label"))
-    per_label = pts.groupBy("label").count().collect()
-    labels = sorted(r["label"] for r in per_label if r["label"] is not None)
-    n, k = sum(r["count"] for r in per_label), len(labels)
-    if n == 0 or not (2 <= k <= n - 1):
+    stats = pts.groupBy("label").count().agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("label").alias("k")).first()
+    n, k = stats["n"], stats["k"]
+    if not (2 <= k <= n - 1):
         return {"silhouette": None, "n_points": n, "n_labels": k, "anchors": 0}
-    order = F.xxhash64(F.col("user_id"), F.lit(seed))
-    if sample is not None:
-        chunks = [pts.orderBy(order, "user_id").limit(sample)]
-    else:
-        # hash buckets with slack, so each chunk stays near 80% of the bound
-        n_chunks = math.ceil(n / (0.8 * MAX_ANCHORS)) if n > MAX_ANCHORS else 1
-        bucket = F.pmod(order, F.lit(n_chunks))
-        chunks = [pts.filter(bucket == c) for c in range(n_chunks)]
-    scored = []
-    for chunk in chunks:
-        anchors = chunk.toPandas()
-        for start in range(0, len(anchors), MAX_ANCHORS):
-            part = anchors.iloc[start:start + MAX_ANCHORS].reset_index(drop=True)
-            scored.append(_score_anchors(pts, part, labels))
-    s = pd.concat(scored)
-    return {"silhouette": float(s["s"].mean()), "n_points": n, "n_labels": k, "anchors": int(len(s))}
+    pts = pts.filter(F.col("label").isNotNull())
+    anchors = pts
+    if sample is not None and sample < n:
+        anchors = pts.orderBy(F.xxhash64(F.col("user_id"), F.lit(seed)), "user_id").limit(sample)
+    mean = silhouette_values(anchors, pts).agg(F.avg("s").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    return {"silhouette": mean["s"], "n_points": n, "n_labels": k, "anchors": mean["n"]}
 
 
 # ---------------------------------------------------------------- tables

@@ -1,8 +1,8 @@
 """Conversation jobs: history views, assistant context and prompts, replies and appends.
 
 Appending to chat history is idempotent: each run writes its new exchanges,
-tagged with their request ids, as one new committed folder under the chat
-store. Requests found in any committed folder are skipped, so a rerun or a
+tagged with their request ids, as one new committed folder of the store that all
+jobs share (see ``sources.stores``). Requests found in any committed folder are skipped, so a rerun or a
 restart after a failure appends nothing twice, and a failed run leaves no
 visible rows (a folder counts only once Spark committed it).
 """
@@ -18,9 +18,10 @@ from ledgerlens.operators import conversation as co
 from ledgerlens.operators import ledger as lo
 from ledgerlens.operators import recommend as ro
 from ledgerlens.plans import recommendations as rp
-from ledgerlens.session import run_dir, store_dir as stable_store
+from ledgerlens.session import bank_store, run_dir
 from ledgerlens.sources import Tables
 from ledgerlens.sources import snapshots
+from ledgerlens.sources.stores import CHAT_APPENDS, open_store, tables_below
 
 APPEND_SCHEMA = ("request_id BIGINT, id BIGINT, user_id BIGINT, user_message STRING, ai_response STRING, "
                  "timestamp TIMESTAMP_NTZ")
@@ -102,8 +103,9 @@ def generate_replies(spark: SparkSession, tables_dir: str, generate: co.ReplyFn
 
 
 def appended_rows(spark: SparkSession, store_dir: str) -> DataFrame:
-    """All committed appends of the chat store (request_id plus history columns)."""
-    paths = [f"{store_dir.rstrip('/')}/{v}" for v in snapshots.versions(spark, store_dir)]
+    """All exchanges committed to the store (request_id plus history columns)."""
+    folder = f"{store_dir.rstrip('/')}/{CHAT_APPENDS}"
+    paths = [f"{folder}/{v}" for v in snapshots.versions(spark, folder)]
     if not paths:
         return spark.createDataFrame([], APPEND_SCHEMA)
     return spark.read.schema(APPEND_SCHEMA).parquet(*paths)
@@ -111,6 +113,7 @@ def appended_rows(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def append_replies(spark: SparkSession, t: Tables, replies: DataFrame, store_dir: str) -> DataFrame:
     """Append answered requests not yet in the store; returns the store rows of these requests."""
+    open_store(spark, store_dir, tables_below(spark, t.tables_dir) or t.tables_dir)
     done = appended_rows(spark, store_dir)
     req = t.chat_requests.select(F.col("id").alias("request_id"), "sent_at", F.col("message").alias("raw"))
     todo = (replies.select("request_id", "user_id", "reply").join(done.select("request_id"), "request_id", "left_anti")
@@ -122,14 +125,14 @@ def append_replies(spark: SparkSession, t: Tables, replies: DataFrame, store_dir
         rows = numbered.select("request_id", (F.lit(base) + F.col("pos")).alias("id"), "user_id",
                                F.col("raw").alias("user_message"), F.col("reply").alias("ai_response"),
                                F.col("sent_at").alias("timestamp"))
-        snapshots.write_version(rows, store_dir)
+        snapshots.write_version(rows, f"{store_dir.rstrip('/')}/{CHAT_APPENDS}")
     return appended_rows(spark, store_dir).join(replies.select("request_id"), "request_id", "left_semi")
 
 
 def append_chat_history(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Append each answered request and its template reply to the chat history store."""
+    """Append each answered request and its template reply to the chat history of the store."""
     t = Tables(spark, tables_dir)
-    store_dir = store_dir or stable_store(spark, "chat-appends", tables_dir)
+    store_dir = store_dir or bank_store(spark, tables_dir)
     cust = customers(t.bank_users).select(F.col("id").alias("user_id"))
     answered = co.answerable(t.chat_requests).join(cust, "user_id", "left_semi")
     fb = co.fallback_replies(t.chat_requests, lo.user_segment(t.bank_users, t.segments))
@@ -141,9 +144,9 @@ def chat_reply_batch(spark: SparkSession, tables_dir: str, generate: co.ReplyFn
                      store_dir: str | None = None) -> DataFrame:
     """Answer every request: prompt, model reply or template, history append; one row per request."""
     t = Tables(spark, tables_dir)
-    store_dir = store_dir or stable_store(spark, "chat-answers", tables_dir)
+    store_dir = store_dir or bank_store(spark, tables_dir)
     requests = t.chat_requests
-    table = f"{store_dir.rstrip('/')}-replies"
+    table = f"{store_dir.rstrip('/')}/replies"
     paths = [f"{table}/{v}" for v in snapshots.versions(spark, table)]
     if paths:  # only ask for what has no stored reply yet
         t.replace("chat_requests", requests.join(spark.read.parquet(*paths).select(F.col("request_id").alias("id")), "id",

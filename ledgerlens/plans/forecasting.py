@@ -149,6 +149,19 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fo.backtest(fo.customer_series(t.bank_users, t.ledger))
 
 
+def forecast_selection(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Choose each customer's model by its last 30 days, store it, and forecast the balance 30 days ahead.
+
+    ``forecast_from_models`` takes the stored table for later forecasts.
+    """
+    t = Tables(spark, tables_dir)
+    path = snapshots.write_version(fo.select_models(fo.customer_series(t.bank_users, t.ledger)),
+                                   f"{model_dir or run_dir(spark, 'models')}/forecast")
+    final = F.element_at(fo.forecast_values(F.col("level"), F.col("slope"), F.col("season")), -1)
+    return spark.read.parquet(path).select("user_id", "model", "smoothing_error", "unchanged_error",
+                                           final.alias("predicted_balance"))
+
+
 def alert_backtest(spark: SparkSession, tables_dir: str, days: int = fo.HORIZON) -> DataFrame:
     """Whether low-balance alerts for each customer's last ``days`` days would have come true."""
     t = Tables(spark, tables_dir)

@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators import recommend as ro
 from ledgerlens.plans import forecasting as fp
 from ledgerlens.plans import recommendations as rp
 from ledgerlens.plans import segmentation as sp
@@ -24,8 +25,12 @@ MODEL_TABLES = {"segmentation": "centroids", "forecast": "forecast", "product_ve
 STATUS_SCHEMA = "model STRING, status STRING, rows BIGINT"
 
 
-def refresh_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Rebuild every model table from the stored tables; one status row per model."""
+def refresh_models(spark: SparkSession, tables_dir: str, model_dir: str | None = None, encode=None,
+                   dim: int = ro.DIMENSION) -> DataFrame:
+    """Rebuild every model table from the stored tables; one status row per model.
+
+    ``encode`` is a caller's text encoder for the product vectors, with its ``dim``.
+    """
     model_dir = model_dir or fp.default_model_dir(spark, tables_dir)
     results = []
     try:
@@ -42,7 +47,7 @@ def refresh_models(spark: SparkSession, tables_dir: str, model_dir: str | None =
         log.exception("forecast refresh failed")
         results.append(("forecast", f"error: {type(exc).__name__}", 0))
     try:
-        report = rp.product_index_build(spark, tables_dir, model_dir).collect()[0]
+        report = rp.product_index_build(spark, tables_dir, model_dir, encode, dim).collect()[0]
         results.append(("product_vectors", report["status"], int(report["products"])))
     except Exception as exc:
         log.exception("product index refresh failed")

@@ -21,6 +21,12 @@ def constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qo.constraint_check({name: getattr(t, name) for name in qo.REQUIRED})
 
 
+def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of users and segments that are used somewhere but don't exist."""
+    t = Tables(spark, tables_dir)
+    return qo.dangling_references({name: getattr(t, name) for name in ("bank_users", "ledger", "chat_history", "segments")})
+
+
 def dimension_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write typed users, segments and products dimensions without constraint violators."""
     t = Tables(spark, tables_dir)

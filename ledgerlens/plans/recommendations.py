@@ -39,9 +39,10 @@ def customer_profiles(t: Tables, outlook: DataFrame | None = None) -> DataFrame:
     return seg.join(need_flags_of(t, outlook).select("user_id", "need"), "user_id", "left")
 
 
-def recommendations_of(t: Tables, k: int = ro.TOP_K, outlook: DataFrame | None = None) -> DataFrame:
+def recommendations_of(t: Tables, k: int = ro.TOP_K, outlook: DataFrame | None = None, encode=None,
+                       dim: int = ro.DIMENSION) -> DataFrame:
     profiles = ro.with_needs(ro.profile_names(t.segments))
-    return ro.recommend_top_k(customer_profiles(t, outlook), t.bank_products, profiles, k)
+    return ro.recommend_top_k(customer_profiles(t, outlook), t.bank_products, profiles, k, encode, dim)
 
 
 def need_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,8 +71,9 @@ def embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ro.term_vectors(both, ["source", "id"]).select("source", "id", "vector")
 
 
-def _write_vectors(spark: SparkSession, tables_dir: str, model_dir: str) -> tuple[DataFrame, str]:
-    vec = ro.product_vectors(Tables(spark, tables_dir).bank_products)
+def _write_vectors(spark: SparkSession, tables_dir: str, model_dir: str, encode=None,
+                   dim: int = ro.DIMENSION) -> tuple[DataFrame, str]:
+    vec = ro.product_vectors(Tables(spark, tables_dir).bank_products, encode, dim)
     path = snapshots.write_version(vec, f"{model_dir}/product_vectors")
     return spark.read.parquet(path), path
 
@@ -87,7 +89,8 @@ def product_vectors(spark: SparkSession, tables_dir: str, model_dir: str | None
     return vec
 
 
-def product_index_build(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+def product_index_build(spark: SparkSession, tables_dir: str, model_dir: str | None = None, encode=None,
+                        dim: int = ro.DIMENSION) -> DataFrame:
     """Build and store the product vectors; one report row (status, products, dimension)."""
     model_dir = model_dir or run_dir(spark, "models")
     products = Tables(spark, tables_dir).bank_products
@@ -95,9 +98,9 @@ def product_index_build(spark: SparkSession, tables_dir: str, model_dir: str | N
     if n == 0:
         report = spark.createDataFrame([("empty", 0, 0)], "status STRING, products BIGINT, dimension INT")
     else:
-        vec, _ = _write_vectors(spark, tables_dir, model_dir)
+        vec, _ = _write_vectors(spark, tables_dir, model_dir, encode, dim)
         stored = vec.count()
-        report = spark.createDataFrame([("ok", stored, ro.DIMENSION)], "status STRING, products BIGINT, dimension INT")
+        report = spark.createDataFrame([("ok", stored, dim)], "status STRING, products BIGINT, dimension INT")
     path = snapshots.write_version(report, f"{model_dir}/product_index_report")
     return spark.read.parquet(path)
 
@@ -110,8 +113,8 @@ def eligibility_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ro.eligibility_fallback(Tables(spark, tables_dir).bank_products, ro.default_profiles(spark))
 
 
-def cosine_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ro.cosine_search(Tables(spark, tables_dir).bank_products, ro.default_profiles(spark))
+def cosine_search(spark: SparkSession, tables_dir: str, encode=None, dim: int = ro.DIMENSION) -> DataFrame:
+    return ro.cosine_search(Tables(spark, tables_dir).bank_products, ro.default_profiles(spark), encode, dim)
 
 
 def message_product_search(spark: SparkSession, tables_dir: str, k: int = 3, encode=None,
@@ -121,9 +124,10 @@ def message_product_search(spark: SparkSession, tables_dir: str, k: int = 3, enc
     return ro.message_search(t.chat_requests, t.bank_products, k, encode, dim)
 
 
-def recommend_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best five products of every customer."""
-    return recommendations_of(Tables(spark, tables_dir))
+def recommend_top_k(spark: SparkSession, tables_dir: str, k: int = ro.TOP_K, encode=None,
+                    dim: int = ro.DIMENSION) -> DataFrame:
+    """Best ``k`` products of every customer, ranked by a caller's text encoder if given."""
+    return recommendations_of(Tables(spark, tables_dir), k, None, encode, dim)
 
 
 def offer_details(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def train_segments(scaler: DataFrame, points: DataFrame, model_dir: str, k: int
 
 
 def write_segments(t: Tables, labels: DataFrame, model_dir: str) -> None:
-    """Write the segment rows and the users with their new segments."""
+    """Write the segment rows, the customers' new segments, and the users with them."""
+    snapshots.write_version(labels.select("user_id", "cluster_id"), f"{model_dir}/segment_labels")
     snapshots.write_version(so.segment_dim_upsert(t.segments), f"{model_dir}/segments")
     snapshots.write_version(so.segment_writeback(t.bank_users, labels), f"{model_dir}/bank_users")
 

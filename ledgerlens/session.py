@@ -68,6 +68,11 @@ def store_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{shared_dir(spark)}/ledgerlens/{job}/{key}"
 
 
+def bank_store(spark: SparkSession, tables_dir: str) -> str:
+    """The store that all jobs on one tables folder share unless told otherwise: one ledger, one chat history."""
+    return store_dir(spark, "bank", tables_dir)
+
+
 def materialize(df, job: str):
     """Write ``df`` once to a fresh folder under the shared folder and read it back.
 

@@ -1,7 +1,7 @@
 """Reading the stored banking tables.
 
 Every table is one Parquet dataset named ``<table>.parquet`` inside a tables
-directory. Reads are lazy: Catalyst prunes columns and pushes filters into the
+directory. A store (see ``sources.stores``) serves as one too. Reads are lazy: Catalyst prunes columns and pushes filters into the
 Parquet scan, so callers select only what they use.
 """
 
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.sources import stores
+
 TABLE_NAMES = (
     "bank_users",
     "ledger",
@@ -25,8 +27,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Lazily read one stored table."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Lazily read one stored table, with what has been added to it if ``tables_dir`` is a store."""
+    below = stores.tables_below(spark, tables_dir)
+    stored = spark.read.parquet(table_path(below or tables_dir, name))
+    return stored if below is None else stores.with_additions(spark, tables_dir, name, stored)
 
 
 class Tables:

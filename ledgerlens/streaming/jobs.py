@@ -35,7 +35,8 @@ def _batch_writer(sink_dir: str):
     return write
 
 
-def _start(df: DataFrame, sink_dir: str, checkpoint_dir: str, mode: str, available_now: bool) -> StreamingQuery:
+def start_sink(df: DataFrame, sink_dir: str, checkpoint_dir: str, mode: str, available_now: bool) -> StreamingQuery:
+    """Write a stream to its sink, batch by batch; ``available_now`` stops once all waiting input is done."""
     w = (df.writeStream.outputMode(mode).foreachBatch(_batch_writer(sink_dir))
          .option("checkpointLocation", checkpoint_dir))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -61,7 +62,7 @@ def daily_spend_stream(ledger_stream: DataFrame) -> DataFrame:
 
 def start_daily_spend(ledger_stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                       available_now: bool = False) -> StreamingQuery:
-    return _start(daily_spend_stream(ledger_stream), sink_dir, checkpoint_dir, "update", available_now)
+    return start_sink(daily_spend_stream(ledger_stream), sink_dir, checkpoint_dir, "update", available_now)
 
 
 def read_daily_spend(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def late_rows_stream(ledger_stream: DataFrame, hours: int = LATE_HOURS) -> DataF
 
 def start_late_rows(ledger_stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                     available_now: bool = False) -> StreamingQuery:
-    return _start(late_rows_stream(ledger_stream), sink_dir, checkpoint_dir, "append", available_now)
+    return start_sink(late_rows_stream(ledger_stream), sink_dir, checkpoint_dir, "append", available_now)
 
 
 def low_balance_watch_stream(ledger_stream: DataFrame, limit: float = WATCH_LIMIT) -> DataFrame:
@@ -93,7 +94,7 @@ def low_balance_watch_stream(ledger_stream: DataFrame, limit: float = WATCH_LIMI
 
 def start_low_balance_watch(ledger_stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                             available_now: bool = False) -> StreamingQuery:
-    return _start(low_balance_watch_stream(ledger_stream), sink_dir, checkpoint_dir, "update", available_now)
+    return start_sink(low_balance_watch_stream(ledger_stream), sink_dir, checkpoint_dir, "update", available_now)
 
 
 def read_low_balance_watch(spark: SparkSession, sink_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ import hashlib
 import math
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import recommend as ro
@@ -126,3 +128,31 @@ def test_caller_encoder_replaces_hashing(spark, seed):
         text = " ".join(x for x in (name, cat, desc, tags) if x)
         v = np.array([text.lower().count(c) for c in "aes"], dtype=float)
         assert got[pid] == pytest.approx(list(v / np.linalg.norm(v)), abs=1e-6)
+
+
+def test_index_finds_the_same_products_as_dense_vectors(spark, sf_dir):
+    """Every message and profile query against all products, one dense vector each, zero scores included."""
+    products = spark.read.parquet(f"{sf_dir}/bank_products.parquet")
+    asked = spark.read.parquet(f"{sf_dir}/chat_requests.parquet").select("id", "message").union(spark.createDataFrame(
+        [(-1, "!!"), (-2, "zzz qqq"), (-3, "loan " * 500)], "id BIGINT, message STRING")).union(
+        ro.search_query(ro.default_profiles(spark)).select(-10 - F.row_number().over(Window.orderBy("segment_name", "need")), "query"))
+    catalogue = {r.product_id: np.array(r.vector) for r in ro.term_vectors(ro.product_text(products), ["product_id"]).collect()}
+    texts = asked.select("id", F.trim("message").alias("text")).filter("text != ''")
+    queries = {r.id: np.array(r.vector) for r in ro.term_vectors(texts, ["id"]).collect()}
+    want = []
+    for i, q in queries.items():
+        cosine = {p: float(q @ v) / ((float(q @ q) * float(v @ v)) ** 0.5 or 1.0) for p, v in catalogue.items()}
+        best = sorted(cosine, key=lambda p: (-round(cosine[p], 6), p))[:4]
+        want += [(i, rank, p, round(cosine[p], 9)) for rank, p in enumerate(best, 1)]
+    got = ro.message_search(asked, products, 4).collect()
+    assert sorted((r.request_id, r.rank, r.product_id, round(r.score, 9)) for r in got) == sorted(want)
+
+
+def test_profiles_ranked_by_a_callers_encoder(spark):
+    products = spark.createDataFrame([(1, "a", "x", "short", None), (2, "b", "x", "a much longer text", None)],
+                                     "id BIGINT, name STRING, category STRING, description STRING, tags STRING")
+
+    def encode(texts):  # long texts point one way, short ones the other
+        return np.array([[1.0, 0.0] if len(t) > 12 else [0.0, 1.0] for t in texts])
+    got = ro.cosine_search(products, ro.default_profiles(spark), encode, 2).filter("rank = 1").select("product_id", "score").distinct()
+    assert [tuple(r) for r in got.collect()] == [(2, 1.0)]

@@ -79,13 +79,15 @@ def test_reconciliation_finds_the_first_break(spark):
     files = {
         "good.csv": [header, "2024-01-01,Market,5,,0.3", "2024-01-02,Market,0.1,,0.2", "2024-01-03,Market,,0.1,0.3"],
         "torn.csv": [header, "2024-01-01,Market,5,,100", "2024-01-02,Market,,,90", "2024-01-03,Market,10,,80"],
+        "fine.csv": [header, "2024-01-01,Market,,,900000000000000000", "2024-01-02,Market,,.0000000001,900000000000000000",
+                     "2024-01-03,Market,+1.50,,899999999999999998.5"],
         "bad.csv": [header, "2024-01-01,Market,5,,100", "2024-01-02,Market,x,,90"],
         "empty.csv": [header],
     }
     lines = spark.createDataFrame([(f, n, line) for f, ls in files.items() for n, line in enumerate(ls, 1)],
                                   "file_name STRING, line_no INT, line STRING")
     rows = io.statement_reconciliation(lines).orderBy("file_name").collect()
-    assert [tuple(r) for r in rows] == [("good.csv", 3, 0, None, 0.3, 0.3, 0.0), ("torn.csv", 3, 1, 3, 100.0, 80.0, -10.0)]
+    assert [tuple(r) for r in rows] == [("fine.csv", 3, 1, 3, 9e17, 9e17, -1e-10), ("good.csv", 3, 0, None, 0.3, 0.3, 0.0), ("torn.csv", 3, 1, 3, 100.0, 80.0, -10.0)]
 
 
 def test_alert_backtest_ignores_held_out_balances_when_predicting(spark):

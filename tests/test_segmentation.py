@@ -83,11 +83,11 @@ def test_writeback_and_upsert(spark):
     assert once.filter(F.col("id") == 1).collect()[0]["name"] == "Custom"
 
 
-def test_exact_silhouette_over_several_anchor_chunks(spark, monkeypatch):
+def test_exact_silhouette_over_several_blocks(spark, monkeypatch):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(150, len(FEATURE_NAMES)))
     lab = np.arange(150) % 3
-    monkeypatch.setattr(so, "MAX_ANCHORS", 40)  # forces four or more passes
+    monkeypatch.setattr(so, "BLOCK_POINTS", 40)  # four blocks of either side
     r = so.silhouette(_points(spark, x, lab), "label")
     assert r["anchors"] == 150
     assert r["silhouette"] == pytest.approx(brute_silhouette(x, lab), abs=1e-9)
