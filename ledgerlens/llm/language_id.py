@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 
-# Bounds of what is learned: documents per language, and characters taken from each.
+# Bounds of what is learned: languages, the most frequent ones, and documents per language. A language's documents
+# are taken whole until they have this many characters together.
+LANGUAGES = 64
 SAMPLE_DOCUMENTS = 128
-SAMPLE_CHARACTERS = 2000
+SAMPLE_CHARACTERS = 262_144
 # Below this share of bytes between winner and runner-up a closer look decides; a text still no clearer is rejected.
 NARROW_MARGIN = 0.002
 # Longer texts are encoded in pieces: once a text has enough of its own to refer to, a dictionary saves nothing more.
@@ -31,7 +33,7 @@ _LETTER = r"\p{L}"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Raw dictionary content by language, most frequent language first."""
+    """Raw dictionary content by language, in order of the names."""
 
     dictionaries: dict[str, bytes]
 
@@ -47,19 +49,26 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                    documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> LanguageModel:
-    """Cut one dictionary per language from a bounded sample of labelled rows.
-
-    The sample holds the ``documents`` rows with the smallest hash of the id
-    for each language, so it does not depend on how rows are stored. Rows
-    without a language or without a letter teach nothing.
+                    documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS,
+                    languages: int = LANGUAGES) -> LanguageModel:
+    """Make one dictionary per language from a bounded sample of labelled rows.
+
+    Only the ``languages`` with the most rows are learned (ties: by name), so
+    stray labels neither swell the model nor slow down predictions. The sample
+    holds up to ``documents`` rows of each with the smallest hashes of their
+    ids, so it does not depend on how rows are stored. Texts are taken whole;
+    no further one is added once they have ``characters`` together. Rows without
+    a language or without a letter teach nothing.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
                            F.xxhash64(F.col(id_col), F.lit("sample")).alias("pick"))
     rows = rows.filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    rows = rows.select("lang", "pick", F.substring("text", 1, characters).alias("text"))
+    frequent = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
     smallest = Window.partitionBy("lang").orderBy("pick", "text")
-    sample = rows.withColumn("n", F.row_number().over(smallest)).filter(F.col("n") <= documents)
+    sample = (rows.join(F.broadcast(frequent), "lang").withColumn("n", F.row_number().over(smallest))
+              .filter(F.col("n") <= documents))
+    before = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("n")) - F.length("text")
+    sample = sample.withColumn("before", before).filter(F.col("before") < characters)
     texts: dict[str, list[str]] = {}
     for lang, text in sample.orderBy("lang", "n").select("lang", "text").collect():
         texts.setdefault(lang, []).append(text)

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerlens.llm import (bottom_k, components, language_id, packing, pivot_search, prefix_bpe, queries, simhash, site_quality,
+from ledgerlens.functions import graphs as components
+from ledgerlens.llm import (bottom_k, language_id, packing, pivot_search, prefix_bpe, queries, simhash, site_quality,
                             suffix_tree, token_pieces, token_store, url_rules)
 
 DOCS = "doc_id BIGINT, text STRING, lang STRING, source STRING, score STRING, fp INT, accepted STRING"
@@ -276,6 +277,17 @@ def test_a_rare_language_leaves_the_others_whole(spark):
     assert language_id.learn_languages(common.union(rare)).dictionaries == alone | {"a a": b"one short text"}
 
 
+def test_dictionaries_hold_whole_texts_of_the_frequent_languages(spark):
+    rng = random.Random(6)
+    late = "0 1 2 3 4 5 6 7 8 9 " * 150 + sentence(rng, "bb", 50)  # the language shows after 3,000 characters only
+    table = [(i, late, "bb") for i in range(3)] + [(10 + i, "odd", f"stray {i:04}") for i in range(1000)]
+    labelled = spark.createDataFrame(table, "doc_id BIGINT, text STRING, lang STRING")
+    found = language_id.learn_languages(labelled).dictionaries
+    assert len(found) == language_id.LANGUAGES and found["bb"] == "\n".join([late] * 3).encode()
+    small = language_id.learn_languages(labelled, characters=10).dictionaries
+    assert small["bb"] == late.encode()
+
+
 def test_long_texts_keep_a_clear_language(spark, docs):
     rng = random.Random(7)
     table = [(i, sentence(rng, lang, 400_000), lang) for i, lang in enumerate(["aa", "bb"])]
@@ -423,3 +435,21 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     docs.select("doc_id", (F.col("doc_id") < 200).cast("int").alias("quality"), F.lit(0).alias("toxic")).write.parquet(
         f"{tmp_path}/labels.parquet")
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(60))
+
+
+def test_filter_stages_return_rows_as_they_came(spark, tmp_path):
+    rng = random.Random(12)
+    columns = ("doc_id BIGINT, text STRING, lang STRING, source STRING, quality STRING, site INT, score STRING, accepted STRING, "
+               "evidence INT, host STRING, lang_pred INT, document_row STRING")
+    own = ("own", 5, "own", "own", 7, "own", 9, "own")
+    table = [(i, sentence(rng, "aabb"[i % 2 * 2:][:2], 60) + ".", "aabb"[i % 2 * 2:][:2], "s", *own) for i in range(60)]
+    table += [table[4], (90, None, None, None, *own), (91, "", "aa", "s", *own), (None, table[6][1], "aa", "s", *own)]
+    docs = spark.createDataFrame(table, columns)
+    docs.select("doc_id", F.lit(1).alias("quality"), (F.col("doc_id") % 9 == 0).cast("int").alias("toxic")).filter(
+        "doc_id < 40").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.keep_clear_language):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.schema == docs.schema
+        left = collections.Counter(map(tuple, kept.collect()))
+        assert sum(left.values()) > 40 and not left - collections.Counter(table)
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
