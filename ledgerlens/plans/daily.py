@@ -11,7 +11,7 @@ from ledgerlens.operators import recommend as ro
 from ledgerlens.plans.conversation import chat_reply_batch
 from ledgerlens.plans.ingest import ingest_lines
 from ledgerlens.plans.models import refresh_models
-from ledgerlens.session import bank_store
+from ledgerlens.session import store_dir as stable_store
 from ledgerlens.sources import Tables
 from ledgerlens.sources.stores import MODELS, open_store
 
@@ -20,12 +20,12 @@ def daily_cycle(spark: SparkSession, tables_dir: str, store_dir: str | None = No
                 dim: int = ro.DIMENSION) -> DataFrame:
     """Load statements, retrain all models, answer waiting chat requests; then report on every customer.
 
-    Everything is kept in a store (one per tables folder unless named), which
-    any other job takes in place of the tables folder. ``generate`` is the reply
+    Everything is kept in a store (unless named, one of its own per tables
+    folder), which any other job takes in place of the tables folder. ``generate`` is the reply
     model, ``encode`` the text encoder (with its ``dim``) of the product
     vectors. A second run over the same tables adds no ledger rows and no exchanges.
     """
-    store = open_store(spark, store_dir or bank_store(spark, tables_dir), tables_dir)
+    store = open_store(spark, store_dir or stable_store(spark, "daily", tables_dir), tables_dir)
     ingest_lines(spark, tables_dir, Tables(spark, tables_dir).statement_lines, store)
     refresh_models(spark, store, f"{store}/{MODELS}", encode, dim)
     chat_reply_batch(spark, store, generate, store)

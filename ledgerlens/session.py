@@ -69,7 +69,7 @@ def store_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def bank_store(spark: SparkSession, tables_dir: str) -> str:
-    """The store that all jobs on one tables folder share unless told otherwise: one ledger, one chat history."""
+    """The store that jobs on one tables folder share unless they are given another: one ledger, one chat history."""
     return store_dir(spark, "bank", tables_dir)
 
 
