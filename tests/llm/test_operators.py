@@ -245,6 +245,30 @@ def test_nearest_vectors(spark):
     assert pivot_search.nearest(few.filter("id < 0"), few, 20).count() == 0
 
 
+def test_inverted_files_give_the_footrule_distance():
+    rng = np.random.default_rng(4)
+    orders = np.array([rng.permutation(30)[:8] for _ in range(200)], np.int16)
+    files, query = pivot_search.InvertedFiles(orders, 30), rng.permutation(30)[:8].astype(np.int16)
+
+    def footrule(a, b):
+        place = lambda order, pivot: order.index(pivot) if pivot in order else len(order)
+        return sum(abs(place(a, p) - place(b, p)) for p in set(a) | set(b))
+    expected = [footrule(o.tolist(), query.tolist()) for o in orders]
+    assert (8 * 9 - 2 * files.agreement(query) == expected).all()
+
+
+def test_nearest_vectors_among_many_copies(spark):
+    rng = np.random.default_rng(6)
+    data = np.concatenate([np.repeat(rng.normal(size=(1, 16)), 9000, axis=0), rng.normal(size=(1000, 16))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "id BIGINT, vector ARRAY<DOUBLE>")
+    found = collections.defaultdict(list)
+    for r in pivot_search.nearest(table, table.filter("id % 250 = 0"), 5).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append(r["id"])
+    best = {q: [i for i in np.lexsort((np.arange(len(data)), -(data * data[q]).sum(axis=1))) if i != q][:5] for q in found}
+    assert len(found) == 40 and all(found[q] == best[q] for q in found if q < 9000)  # copies tie: smallest ids first
+    assert sum(len(set(found[q]) & set(best[q])) for q in found) >= 0.9 * 5 * 40
+
+
 def test_every_vector_of_an_id_can_be_found(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (2, [3.0, 0.0]), (3, [2.0, 2.0]), (4, [5.0]), (5, [2.0])],
                                   "vec_id BIGINT, embedding ARRAY<DOUBLE>")
