@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.ranges import bounds_up_to
+
 SHINGLE_WORDS = 5
 SIZE = 128
 
@@ -76,15 +78,15 @@ def with_next(docs: DataFrame, id_col: str, text_col: str, k: int = SIZE) -> Dat
     Returns id, text, sketch, next_text, next_sketch. Ids are cut into ranges
     of about equal size, which are sorted apart from each other; the first row
     of a range is copied to the range before it. Rows that share an id follow
-    each other by the hashes of their texts; null ids come last.
+    each other by the hashes of their texts; null ids come last. An empty table
+    stays empty.
     """
     key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2 ** 63))
     rows = docs.select(F.col(id_col).alias("id"), key.alias("key"), F.col(text_col).alias("text"))
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.select(F.percentile_approx("key", [n / ranges for n in range(1, ranges)], 100 * ranges)).first()[0]
     cuts = sorted(set(cuts or []))
-    bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]).cast("array<bigint>"), lambda c: c <= F.col("key")))
-    rows = rows.withColumn("bucket", bucket)
+    rows = rows.withColumn("bucket", bounds_up_to(cuts, F.col("key"), "bigint"))
     heads = sorted(rows.groupBy("bucket").agg(F.max("key")).collect(), reverse=True)
     before = {heads[n][1]: heads[n - 1][0] for n in range(len(heads))}  # head's id -> range that it follows
     follows = F.create_map(*[F.lit(x) for pair in before.items() for x in pair]) if before else F.lit(None)

@@ -62,8 +62,10 @@ def score_document_quality(docs: DataFrame, model: site_quality.QualityModel) ->
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document from its own evidence and that of its source."""
     docs = _table(spark, tables_dir, "documents")
-    scored = score_document_quality(docs, learn_document_quality(spark, docs, tables_dir))
-    return scored.select("doc_id", "source", "lang", "evidence", "site", "quality", "accepted")
+    model = learn_document_quality(spark, docs, tables_dir)
+    evidence = site_quality.document_evidence(model, F.col("text")).alias("evidence")
+    rows = materialize(docs.select("doc_id", "source", "lang", evidence), "quality-evidence")
+    return site_quality.combine_with_sites(rows, F.col("source"), F.col("lang")).select("doc_id", "source", "lang", "evidence", "site", "quality", "accepted")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,40 +142,59 @@ def _strength(groups: DataFrame, mean: Column | float) -> float:
     return float(np.clip((weight - expected) / (spread - expected), 1.0, 1000.0))
 
 
-def site_posteriors(evidence: DataFrame) -> tuple[DataFrame, float]:
-    """(host, path, site) with each path's posterior share of good documents, and the global share.
+def site_evidence(evidence: DataFrame) -> tuple[DataFrame, float, float, float]:
+    """What every path and its host hold together, and how to shrink it.
 
-    ``evidence`` has host, path and good (0 to 1) for every document.
+    ``evidence`` has host, path and good (0 to 1) for every document. Returns
+    (host, path, good, n, host_good, host_n), the global share of good documents,
+    and how many documents this share weighs in a host's posterior and the
+    host's posterior in a path's.
     """
     paths = materialize(evidence.groupBy("host", "path").agg(F.sum("good").alias("good"), F.count("good").alias("n")),
                         "quality-paths")
     good, n = paths.agg(F.sum("good"), F.sum("n")).first()
     share = float(np.clip(good / n, 0.001, 0.999)) if n else 0.5
     hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    k = _strength(hosts, share)
-    hosts = hosts.select("host", ((F.col("good") + k * share) / (F.col("n") + k)).alias("above"))
-    paths = paths.join(hosts, "host")
-    k = _strength(paths, F.col("above"))
-    site = (F.col("good") + k * F.col("above")) / (F.col("n") + k)
-    return materialize(paths.select("host", "path", site.alias("site")), "quality-sites"), share
+    host_prior = _strength(hosts, share)
+    paths = paths.join(hosts.select("host", F.col("good").alias("host_good"), F.col("n").alias("host_n")), "host")
+    above = (F.col("host_good") + host_prior * share) / (F.col("host_n") + host_prior)
+    return paths, share, host_prior, _strength(paths, above)
+
+
+def combine_with_sites(rows: DataFrame, host: Column, path: Column, keep_from: float = KEEP_FROM) -> DataFrame:
+    """Add site, quality (both 0 to 1) and accepted to ``rows``, which have a column evidence.
+
+    ``site`` is the posterior share of good documents of the row's path as the
+    other documents there and on the host show it: its own evidence counts
+    once, not again as part of its site's. ``rows`` are read twice.
+    """
+    names = {"host": host, "path": path}
+    site = [F.coalesce(c.cast("string"), F.lit("")).alias(name) for name, c in names.items()]
+    sites, share, host_prior, path_prior = site_evidence(rows.select(*site, F.col("evidence").alias("good")))
+    own = F.col("evidence")
+    above = (F.col("host_good") - own + host_prior * share) / (F.col("host_n") - 1 + host_prior)
+    others = (F.col("good") - own + path_prior * above) / (F.col("n") - 1 + path_prior)
+    bounded = lambda p: F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
+    odds = lambda p: F.log(p / (1 - p))
+    moved = odds(bounded(own)) + odds(F.col("site")) - float(np.log(share / (1 - share)))
+    joined = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), *site, own).join(sites, ["host", "path"])
+    return joined.select("row", "evidence", bounded(others).alias("site")).select(
+        "row.*", "site", (1 / (1 + F.exp(-moved))).alias("quality")).withColumn("accepted", F.col("quality") >= keep_from)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Column, text_col: str = "text",
                   keep_from: float = KEEP_FROM) -> DataFrame:
     """``docs`` with evidence, site, quality (all 0 to 1) and accepted.
 
-    Null hosts and paths are sites of
-    their own. Columns of ``docs`` that carry one of the four names are
-    replaced; repeated rows are scored each for itself.
+    A null or empty text has the evidence of a text without any feature; null
+    hosts and paths are sites of their own. Columns of ``docs`` that carry one of
+    the four names are replaced; repeated rows are scored each for itself. An
+    empty table stays empty. The rows are written once with their evidence, so
+    that no text is examined twice.
     """
     names = ("evidence", "site", "quality", "accepted")
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in names]
-    site = [F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path")]
-    own = document_evidence(model, F.col(f"`{text_col}`"))
-    sites, share = site_posteriors(docs.select(*site, own.alias("good")))
-    rows = docs.select(F.struct(*kept).alias("row"), *site, own.alias("evidence")).join(sites, ["host", "path"])
-    odds = lambda p: F.log(p / (1 - p))
-    bounded = F.least(F.greatest(F.col("evidence"), F.lit(1e-6)), F.lit(1 - 1e-6))
-    moved = odds(bounded) + odds(F.col("site")) - float(np.log(share / (1 - share)))
-    return rows.select("row.*", "evidence", "site", (1 / (1 + F.exp(-moved))).alias("quality")).withColumn(
-        "accepted", F.col("quality") >= keep_from)
+    places = [host.alias("_host"), path.alias("_path")]
+    rows = materialize(docs.select(*kept, *places, document_evidence(model, F.col(f"`{text_col}`")).alias("evidence")),
+                       "quality-evidence")
+    return combine_with_sites(rows, F.col("_host"), F.col("_path"), keep_from).drop("_host", "_path")

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.ranges import bounds_up_to
+
 RULE_SCHEMA = "host STRING, path STRING, verdict STRING"
 
 # Rows whose keys are drawn to cut the ranges; this affects balance only.
@@ -67,6 +69,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_col: str, url_col: str, def
     path; of rules that are equal in both, ``block`` wins. Without a fitting rule
     the rule is null and the verdict is ``default``. URLs that are null or have
     no ``://`` have an empty host and path. Rules without a host are left out.
+    Repeated rows are judged each for itself; no URLs give no rows.
     """
     rows = urls.select(F.col(id_col).cast("bigint").alias("row"), url_host(F.col(url_col)).alias("host"),
                        url_path(F.col(url_col)).alias("path"))
@@ -80,11 +83,10 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_col: str, url_col: str, def
               .select("key").collect()]
     sample.sort()
     cuts = [sample[n * len(sample) // parts] for n in range(1, parts)] if sample else []
-    bounds = F.array(*[F.lit(c) for c in cuts]).cast("array<string>")
-    low = F.size(F.filter(bounds, lambda c: c < F.col("key")))
-    high = F.size(F.filter(bounds, lambda c: c <= F.col("key")))
+    low = bounds_up_to(cuts, F.col("key"), "string", inclusive=False)
+    high = bounds_up_to(cuts, F.col("key"), "string")
     beyond = F.concat("key", F.lit("\U0010ffff"))  # after every key that starts with the rule's
-    last = F.size(F.filter(bounds, lambda c: c <= beyond))
+    last = bounds_up_to(cuts, beyond, "string")
 
     urls_in = rows.withColumn("part", low + F.pmod(F.xxhash64("row", "path"), high - low + 1).cast("int"))
     rules_in = rules.withColumn("part", F.explode(F.sequence(low, last)))

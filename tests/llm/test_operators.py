@@ -7,6 +7,7 @@ long texts, repeated and null ids, and extra columns named like results.
 from __future__ import annotations
 
 import base64
+import bisect
 import collections
 import math
 import os
@@ -27,6 +28,7 @@ import corpus_pipeline
 from ledgerlens.functions import graphs as components
 from ledgerlens.llm import (bottom_k, language_id, packing, pivot_search, prefix_bpe, queries, simhash, site_quality,
                             suffix_tree, token_pieces, token_store, url_rules)
+from ledgerlens.llm.ranges import bounds_up_to
 
 DOCS = "doc_id BIGINT, text STRING, lang STRING, source STRING, score STRING, fp INT, accepted STRING"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -221,6 +223,8 @@ def test_url_rules_match_brute_force(spark):
         best = max(fits, key=lambda r: (len(r[0]), len(r[1]), r[2]), default=None)
         return host, path, best and best[0] + best[1], best[2] if best else "allow"
     assert sorted(map(tuple, got), key=lambda r: r[0]) == [(i, *judge(u)) for i, u in table]
+    none = spark.createDataFrame([], "row BIGINT, url STRING")
+    assert url_rules.judge_urls(none, spark.createDataFrame(rules, url_rules.RULE_SCHEMA), "row", "url").count() == 0
 
 
 def test_nearest_vectors(spark):
@@ -338,6 +342,25 @@ def test_quality_separates_junk_and_follows_sites(spark):
     assert site_quality.score_quality(docs.limit(0), model, F.col("site"), F.col("path")).count() == 0
 
 
+def test_site_posterior_leaves_out_the_document_itself(spark):
+    table = [("h", "a", 0.9), ("h", "a", 0.8), ("h", "b", 0.1), ("alone", "x", 0.2), (None, None, 0.7), ("g", "a", 0.95), ("g", "a", 0.9)]
+    rows = spark.createDataFrame(table, "host STRING, path STRING, evidence DOUBLE")
+    _, share, host_prior, path_prior = site_quality.site_evidence(rows.na.fill("").withColumnRenamed("evidence", "good"))
+    assert abs(share - sum(r[2] for r in table) / len(table)) < 1e-12
+    got = site_quality.combine_with_sites(rows, F.col("host"), F.col("path")).collect()
+    assert len(got) == len(table)
+    for r in got:
+        others = list(table)
+        others.remove((r["host"], r["path"], r["evidence"]))
+        on_host = [e for h, _, e in others if h == r["host"]]
+        on_path = [e for h, p, e in others if (h, p) == (r["host"], r["path"])]
+        above = (sum(on_host) + host_prior * share) / (len(on_host) + host_prior)
+        site = (sum(on_path) + path_prior * above) / (len(on_path) + path_prior)
+        assert abs(r["site"] - site) < 1e-9
+        odds = r["evidence"] / (1 - r["evidence"]) * site / (1 - site) / share * (1 - share)
+        assert abs(r["quality"] - odds / (1 + odds)) < 1e-9 and r["accepted"] == (odds >= 1)
+
+
 def test_suffix_tree_probabilities_add_up():
     lines = [b"kalo miru", b"kaka lo", b""]
     codes, n = np.unique(suffix_tree.contexts(lines), return_counts=True)
@@ -435,6 +458,27 @@ def test_sketches_estimate_common_shingles(spark):
     assert abs(size / len(shingles[0]) - 1) < 0.3
 
 
+def test_sketches_of_parts_merge_into_that_of_the_whole(spark):
+    rng = random.Random(9)
+    parts = [sentence(rng, "aabb"[n % 2 * 2:][:2], size).split() for n, size in enumerate([700, 300, 3, 0])]
+    sketches = [r["s"] for r in bottom_k.with_sketch(
+        spark.createDataFrame([(n, " ".join(p)) for n, p in enumerate(parts)], "id INT, text STRING"), "text", "s").orderBy("id").collect()]
+    merged = F.lit(sketches[0])
+    for s in sketches[1:]:
+        merged = bottom_k.merge(merged, F.lit(s).cast("array<bigint>"))
+    assert spark.range(1).select(merged).first()[0] == sorted(set().union(*sketches))[:bottom_k.SIZE]
+
+
+@pytest.mark.parametrize("count", [0, 1, 7, 8, 2000])
+def test_range_bounds_are_searched(spark, count):
+    bounds = sorted(random.Random(count).choices(range(-5000, 5000), k=count))
+    values = [*bounds[:40], *range(-5001, 5002, 97), None]
+    frame = spark.createDataFrame([(v,) for v in values], "v BIGINT")
+    got = frame.select("v", bounds_up_to(bounds, F.col("v"), "bigint"), bounds_up_to(bounds, F.col("v"), "bigint", False)).collect()
+    assert [tuple(r) for r in got] == [(v, None, None) if v is None else (v, bisect.bisect_right(bounds, v), bisect.bisect_left(bounds, v))
+                                       for v in values]
+
+
 def test_next_documents_follow_in_descending_order(docs, rows, none):
     got = bottom_k.with_next(docs, "doc_id", "text").collect()
     assert len(got) == len(rows)
