@@ -242,6 +242,13 @@ def fit_and_forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
         F.lit(0).alias("model_age_days"))
 
 
+def with_horizon(fc: DataFrame, horizon: int) -> DataFrame:
+    """``fit_and_forecast`` rows that predict ``horizon`` days, from the same fit."""
+    if horizon < 1:
+        raise ValueError("a forecast covers one day at least")
+    return fc.withColumn("values", forecast_values(F.col("m.level"), F.col("m.slope"), F.col("m.season"), horizon))
+
+
 def model_table(fc: DataFrame) -> DataFrame:
     """The stored model rows of ``fit_and_forecast`` output."""
     return fc.select("user_id", "m.alpha", "m.beta", "m.gamma", "m.level", "m.slope", "m.season", "m.sse",

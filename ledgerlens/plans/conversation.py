@@ -18,6 +18,7 @@ from ledgerlens.operators import conversation as co
 from ledgerlens.operators import ledger as lo
 from ledgerlens.operators import recommend as ro
 from ledgerlens.plans import recommendations as rp
+from ledgerlens.plans.forecasting import outlook_of
 from ledgerlens.session import bank_store, run_dir
 from ledgerlens.sources import Tables
 from ledgerlens.sources import snapshots
@@ -60,7 +61,7 @@ def fallback_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contexts_of(t: Tables, history: DataFrame | None = None) -> DataFrame:
     """(user_id, context) of every customer."""
     history = t.chat_history if history is None else history
-    outlook = rp._outlook(t)
+    outlook = outlook_of(t)
     cust = customers(t.bank_users).select(F.col("id").alias("user_id"))
     seg = lo.user_segment(customers(t.bank_users), t.segments)
     recs = rp.recommendations_of(t, ro.CHAT_TOP_K, outlook)
@@ -167,7 +168,7 @@ def customer_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard tiles: current and predicted balance, change, recent row count, segment label."""
     t = Tables(spark, tables_dir)
     cust = customers(t.bank_users)
-    outlook = rp._outlook(t).select("user_id", "current", "final")
+    outlook = outlook_of(t).select("user_id", "current", "final")
     counts = t.ledger.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     seg = t.segments.select(F.col("id").alias("_sid"), F.col("name").alias("_sname"))
     j = (cust.join(seg, F.col("cluster_id") == F.col("_sid"), "left")
@@ -196,7 +197,7 @@ def user_context(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                 F.struct(F.col("date"), F.col("id")).alias("k"),
                 F.struct("id", "date", "category", "debit", "credit", "balance").alias("t"))), asc=False).alias("a"))
             .select("user_id", F.transform("a", lambda x: x["t"]).alias("transactions")))
-    outlook = rp._outlook(t)
+    outlook = outlook_of(t)
     elig = fo.series_eligibility(t.bank_users, t.ledger)
     payload = fo.forecast_payload(t.bank_users, elig, outlook).select(
         "user_id", F.struct("dates", "values", "current_balance", "predicted_balance", "trend", "summary",

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.functions.common import DEFAULT_AS_OF
 from ledgerlens.operators import features as feat
 from ledgerlens.sources import Tables
 
 
-def rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recency, frequency and monetary value of every ledger user."""
-    return feat.rfm_features(Tables(spark, tables_dir).ledger)
+def rfm_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Recency (whole days up to ``as_of``), frequency and monetary value of every ledger user."""
+    return feat.rfm_features(Tables(spark, tables_dir).ledger, as_of)
 
 
 def category_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,7 +31,7 @@ def spend_and_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.spend_and_volatility(Tables(spark, tables_dir).ledger)
 
 
-def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 13 segmentation features of every customer."""
+def customer_features(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The 13 segmentation features of every customer; recency counts up to ``as_of``."""
     t = Tables(spark, tables_dir)
-    return feat.customer_features(t.bank_users, t.ledger)
+    return feat.customer_features(t.bank_users, t.ledger, as_of)

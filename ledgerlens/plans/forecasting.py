@@ -41,13 +41,6 @@ def fitted_forecasts(t: Tables) -> DataFrame:
     return t.fit
 
 
-def _fresh(spark: SparkSession, tables_dir: str):
-    """(tables, customer series, fitted forecasts) of the current ledger."""
-    t = Tables(spark, tables_dir)
-    series = fo.customer_series(t.bank_users, t.ledger)
-    return t, series, fitted_forecasts(t)
-
-
 def daily_closing_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last stated balance per user and calendar day."""
     return fo.daily_closing_balance(Tables(spark, tables_dir).ledger)
@@ -70,8 +63,7 @@ def train_forecasters(spark: SparkSession, tables_dir: str, model_dir: str | Non
     Models of customers fitted now replace their previous rows; models of other
     customers in the previous snapshot are kept.
     """
-    _, _, fc = _fresh(spark, tables_dir)
-    models = fo.model_table(fc)
+    models = fo.model_table(fitted_forecasts(Tables(spark, tables_dir)))
     table = f"{(model_dir or default_model_dir(spark, tables_dir)).rstrip('/')}/forecast"
     prev = snapshots.read_latest(spark, table)
     if prev is not None:
@@ -87,7 +79,8 @@ def fit_balance_models(spark: SparkSession, tables_dir: str, model_dir: str | No
     return spark.read.parquet(snapshots.write_version(models, table))
 
 
-def forecast_from_models(spark: SparkSession, tables_dir: str, models: DataFrame) -> DataFrame:
+def forecast_from_models(spark: SparkSession, tables_dir: str, models: DataFrame,
+                         horizon: int = fo.HORIZON) -> DataFrame:
     """Daily predictions of stored models, dated from each customer's newest ledger day.
 
     Models are not refitted: a model fitted on an older ledger keeps its
@@ -95,36 +88,39 @@ def forecast_from_models(spark: SparkSession, tables_dir: str, models: DataFrame
     """
     t = Tables(spark, tables_dir)
     series = fo.customer_series(t.bank_users, t.ledger)
-    return fo.forecast_rows(fo.forecasts_from_models(models, series))
+    return fo.forecast_rows(fo.forecasts_from_models(models, series, horizon))
+
+
+def forecast_balances(spark: SparkSession, tables_dir: str, horizon: int = fo.HORIZON) -> DataFrame:
+    """Daily predictions of every modelled customer for the next ``horizon`` days."""
+    return fo.forecast_rows(fo.with_horizon(fitted_forecasts(Tables(spark, tables_dir)), horizon))
 
 
-def forecast_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """30 daily predictions per modelled customer."""
-    _, _, fc = _fresh(spark, tables_dir)
-    return fo.forecast_rows(fc)
+def outlook_of(t: Tables, horizon: int = fo.HORIZON) -> DataFrame:
+    """Trend, alerts and summary of every modelled customer of ``t`` over the next ``horizon`` days."""
+    return fo.forecast_outlook(fo.with_horizon(fitted_forecasts(t), horizon), horizon)
 
 
-def _outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, fc = _fresh(spark, tables_dir)
-    return fo.forecast_outlook(fc)
+def _outlook(spark: SparkSession, tables_dir: str, horizon: int) -> DataFrame:
+    return outlook_of(Tables(spark, tables_dir), horizon)
 
 
-def forecast_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _outlook(spark, tables_dir).select("user_id", "current", "final", "trend", "change", "pct_change")
+def forecast_trend(spark: SparkSession, tables_dir: str, horizon: int = fo.HORIZON) -> DataFrame:
+    return _outlook(spark, tables_dir, horizon).select("user_id", "current", "final", "trend", "change", "pct_change")
 
 
-def low_balance_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _outlook(spark, tables_dir).select("user_id", "low_step", "low_day", "critical_step", "critical_day")
+def low_balance_alerts(spark: SparkSession, tables_dir: str, horizon: int = fo.HORIZON) -> DataFrame:
+    return _outlook(spark, tables_dir, horizon).select("user_id", "low_step", "low_day", "critical_step", "critical_day")
 
 
-def forecast_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _outlook(spark, tables_dir).select("user_id", "outcome", "summary")
+def forecast_summary(spark: SparkSession, tables_dir: str, horizon: int = fo.HORIZON) -> DataFrame:
+    return _outlook(spark, tables_dir, horizon).select("user_id", "outcome", "summary")
 
 
-def forecast_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_payload(spark: SparkSession, tables_dir: str, horizon: int = fo.HORIZON) -> DataFrame:
     t = Tables(spark, tables_dir)
     elig = fo.series_eligibility(t.bank_users, t.ledger)
-    return fo.forecast_payload(t.bank_users, elig, _outlook(spark, tables_dir))
+    return fo.forecast_payload(t.bank_users, elig, outlook_of(t, horizon))
 
 
 def forecast_training(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -168,11 +164,11 @@ def alert_backtest(spark: SparkSession, tables_dir: str, days: int = fo.HORIZON)
     return fo.alert_backtest(fo.customer_series(t.bank_users, t.ledger), days)
 
 
-def segment_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+def segment_outlook(spark: SparkSession, tables_dir: str, horizon: int = fo.HORIZON) -> DataFrame:
     """Customers per segment and forecast outcome ('none' without a forecast)."""
     t = Tables(spark, tables_dir)
     seg = lo.user_segment(customers(t.bank_users), t.segments).select(F.col("id").alias("user_id"), "segment_name")
-    out = _outlook(spark, tables_dir).select("user_id", "outcome")
+    out = outlook_of(t, horizon).select("user_id", "outcome")
     return (seg.join(out, "user_id", "left")
             .groupBy("segment_name", F.coalesce("outcome", F.lit("none")).alias("outcome"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("customers")))

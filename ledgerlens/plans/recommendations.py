@@ -11,20 +11,16 @@ from ledgerlens.functions.common import customers
 from ledgerlens.operators import forecasting as fo
 from ledgerlens.operators import ledger as lo
 from ledgerlens.operators import recommend as ro
-from ledgerlens.session import run_dir, shared_dir
+from ledgerlens.plans.forecasting import outlook_of
+from ledgerlens.session import run_dir
 from ledgerlens.sources import Tables
 from ledgerlens.sources import snapshots
 
 log = logging.getLogger(__name__)
 
 
-def _outlook(t: Tables) -> DataFrame:
-    from ledgerlens.plans.forecasting import fitted_forecasts
-    return fo.forecast_outlook(fitted_forecasts(t))
-
-
 def need_flags_of(t: Tables, outlook: DataFrame | None = None) -> DataFrame:
-    outlook = _outlook(t) if outlook is None else outlook
+    outlook = outlook_of(t) if outlook is None else outlook
     cust = customers(t.bank_users).select(F.col("id").alias("user_id"))
     j = cust.join(outlook.select("user_id", "trend"), "user_id", "left")
     credit = F.coalesce(F.col("trend") == "decreasing", F.lit(False))
@@ -45,9 +41,10 @@ def recommendations_of(t: Tables, k: int = ro.TOP_K, outlook: DataFrame | None =
     return ro.recommend_top_k(customer_profiles(t, outlook), t.bank_products, profiles, k, encode, dim)
 
 
-def need_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Financial need of every customer from its forecast trend."""
-    return need_flags_of(Tables(spark, tables_dir))
+def need_flags(spark: SparkSession, tables_dir: str, horizon: int = fo.HORIZON) -> DataFrame:
+    """Financial need of every customer from its forecast trend over ``horizon`` days."""
+    t = Tables(spark, tables_dir)
+    return need_flags_of(t, outlook_of(t, horizon))
 
 
 def search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,25 +122,32 @@ def message_product_search(spark: SparkSession, tables_dir: str, k: int = 3, enc
 
 
 def recommend_top_k(spark: SparkSession, tables_dir: str, k: int = ro.TOP_K, encode=None,
-                    dim: int = ro.DIMENSION) -> DataFrame:
-    """Best ``k`` products of every customer, ranked by a caller's text encoder if given."""
-    return recommendations_of(Tables(spark, tables_dir), k, None, encode, dim)
+                    dim: int = ro.DIMENSION, horizon: int = fo.HORIZON) -> DataFrame:
+    """Best ``k`` products of every customer, ranked by a caller's text encoder if given.
 
+    A customer's need follows from its forecast over ``horizon`` days.
+    """
+    t = Tables(spark, tables_dir)
+    return recommendations_of(t, k, outlook_of(t, horizon), encode, dim)
 
-def offer_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ro.offer_details(recommendations_of(Tables(spark, tables_dir)))
 
+def offer_details(spark: SparkSession, tables_dir: str, k: int = ro.TOP_K, encode=None, dim: int = ro.DIMENSION,
+                  horizon: int = fo.HORIZON) -> DataFrame:
+    """The products that ``recommend_top_k`` finds, with what the customer gets to read."""
+    return ro.offer_details(recommend_top_k(spark, tables_dir, k, encode, dim, horizon))
 
-def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return ro.recommendation_coverage(recommendations_of(t), t.bank_products)
+
+def recommendation_coverage(spark: SparkSession, tables_dir: str, k: int = ro.TOP_K, encode=None,
+                            dim: int = ro.DIMENSION, horizon: int = fo.HORIZON) -> DataFrame:
+    """How often each product is among the ``k`` offered to a customer."""
+    offers = recommend_top_k(spark, tables_dir, k, encode, dim, horizon)
+    return ro.recommendation_coverage(offers, Tables(spark, tables_dir).bank_products)
 
 
-def at_risk_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def at_risk_customers(spark: SparkSession, tables_dir: str, horizon: int = fo.HORIZON) -> DataFrame:
     """Customers whose falling forecast crosses 500 within the horizon, with their top offer."""
     t = Tables(spark, tables_dir)
-    shared_dir(spark)
-    outlook = _outlook(t)
+    outlook = outlook_of(t, horizon)
     risky = outlook.filter(F.col("critical_step").isNotNull() & (F.col("trend") == "decreasing"))
     seg = lo.user_segment(customers(t.bank_users), t.segments).select(F.col("id").alias("user_id"), "segment_name")
     top = recommendations_of(t, 1, outlook).select("user_id", F.col("product_id").alias("top_product_id"))

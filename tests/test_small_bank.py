@@ -12,7 +12,7 @@ import datetime as dt
 import pytest
 
 from ledgerlens.functions.common import DEFAULT_SEGMENTS
-from ledgerlens.plans import conversation, forecasting, models, recommendations, reporting, segmentation, sketches
+from ledgerlens.plans import conversation, features, forecasting, models, recommendations, reporting, segmentation, sketches
 
 DAY = dt.datetime(2024, 6, 3, 9)
 ANN_SUMMARY = "Your balance is decreasing: 1200.00 (127.7%) over the next 30 days. Warning: it may fall under 500 by day 12."
@@ -70,6 +70,23 @@ def test_forecast_documents_and_training_report(spark, bank):
     assert [tuple(r) for r in forecasting.forecast_training(spark, bank).collect()] == [(4, 2, 1, 1)]
 
 
+def test_jobs_take_a_horizon_and_a_reference_time(spark, bank):
+    def by_user(rows):
+        return {r["user_id"]: r for r in rows.collect()}
+    week = forecasting.forecast_balances(spark, bank, horizon=7).filter("user_id = 1").orderBy("step").collect()
+    assert [round(r["value"], 6) for r in week] == [940.0 - 40 * d for d in range(1, 8)]
+    alerts = by_user(forecasting.low_balance_alerts(spark, bank, horizon=11))
+    assert alerts[1]["critical_step"] is None  # Ann falls under 500 on the twelfth day
+    assert "over the next 11 days" in by_user(forecasting.forecast_summary(spark, bank, horizon=11))[1]["summary"]
+    assert recommendations.at_risk_customers(spark, bank, horizon=11).count() == 0
+    assert [r["user_id"] for r in recommendations.at_risk_customers(spark, bank, horizon=12).collect()] == [1]
+    assert len(by_user(recommendations.offer_details(spark, bank, k=1))) == recommendations.offer_details(spark, bank, k=1).count()
+    later = by_user(features.rfm_features(spark, bank, as_of=DAY + dt.timedelta(days=20)))
+    assert {u: r["recency"] for u, r in later.items()} == {1: 11, 2: 11, 3: 18}
+    with pytest.raises(ValueError):
+        forecasting.forecast_balances(spark, bank, horizon=0)
+
+
 def test_needs_contexts_and_prompts(spark, bank):
     assert rows(recommendations.need_flags(spark, bank)) == {
         1: (True, False, "credit"), 2: (False, True, "surplus"), 3: (False, False, "none"), 4: (False, False, "none")}
