@@ -82,6 +82,18 @@ def lloyd_step(points: DataFrame, centers: list[list[float]], dim: int = len(FEA
     return {r["cluster_id"]: [r[f"c{i}"] for i in range(dim)] for r in rows}
 
 
+def distinct_points(points: DataFrame, most: int) -> list[list[float]]:
+    """The distinct points in order, or ``most + 1`` of them if there are more.
+
+    A few first rows nearly always show that there are more; only otherwise
+    are all points compared.
+    """
+    seen = {tuple(r["z"]) for r in points.select("z").take(100 * most)}
+    if len(seen) <= most:
+        seen = {tuple(r["z"]) for r in points.select("z").distinct().limit(most + 1).collect()}
+    return sorted(map(list, seen))[:most + 1]
+
+
 def kmeans_fit(points: DataFrame, k: int = K, seed: int = SEED) -> tuple[list[list[float]], DataFrame]:
     """Fit k-means on ``points`` (user_id, z array<double>).
 
@@ -94,9 +106,9 @@ def kmeans_fit(points: DataFrame, k: int = K, seed: int = SEED) -> tuple[list[li
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    few = [list(r["z"]) for r in points.select("z").distinct().limit(k + 1).collect()]
+    few = distinct_points(points, k)
     if len(few) <= k:
-        return sorted(few), assign(points, sorted(few))
+        return few, assign(points, few)
     cached = points.persist()  # read again from its folder if an executor is lost
     try:
         vec = cached.select("user_id", "z", array_to_vector("z").alias("features"))

@@ -108,6 +108,13 @@ def test_few_distinct_points_are_their_own_centers(spark):
     assert sorted(centers) == [0, 1, 3]
 
 
+def test_distinct_points_that_only_show_after_many_rows(spark):
+    late = _flat_points(spark, [1] * 900 + [0, 2, 3])
+    assert [p[0] for p in so.distinct_points(late, 4)] == [0, 1, 2, 3]
+    assert len(so.distinct_points(late, 2)) == 3  # one more than asked for: there are too many
+    assert so.distinct_points(late.limit(0), 4) == []
+
+
 def test_centers_are_member_means_on_many_points(spark):
     dim = len(FEATURE_NAMES)
     pts = spark.range(20_000).select(F.col("id").alias("user_id"), F.array(*[
