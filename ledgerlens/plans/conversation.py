@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.common import customers
 from ledgerlens.functions.ordering import positions
 from ledgerlens.operators import conversation as co
+from ledgerlens.operators import forecasting as fo
 from ledgerlens.operators import ledger as lo
 from ledgerlens.operators import recommend as ro
 from ledgerlens.plans import recommendations as rp
@@ -58,10 +59,10 @@ def fallback_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co.fallback_replies(t.chat_requests, lo.user_segment(t.bank_users, t.segments))
 
 
-def contexts_of(t: Tables, history: DataFrame | None = None) -> DataFrame:
-    """(user_id, context) of every customer."""
+def contexts_of(t: Tables, history: DataFrame | None = None, horizon: int = fo.HORIZON) -> DataFrame:
+    """(user_id, context) of every customer, with its forecast over ``horizon`` days."""
     history = t.chat_history if history is None else history
-    outlook = outlook_of(t)
+    outlook = outlook_of(t, horizon)
     cust = customers(t.bank_users).select(F.col("id").alias("user_id"))
     seg = lo.user_segment(customers(t.bank_users), t.segments)
     recs = rp.recommendations_of(t, ro.CHAT_TOP_K, outlook)
@@ -69,19 +70,20 @@ def contexts_of(t: Tables, history: DataFrame | None = None) -> DataFrame:
                                 co.chat_transcript(history))
 
 
-def assistant_context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return contexts_of(Tables(spark, tables_dir))
+def assistant_context(spark: SparkSession, tables_dir: str, horizon: int = fo.HORIZON) -> DataFrame:
+    return contexts_of(Tables(spark, tables_dir), horizon=horizon)
 
 
-def assistant_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assistant_prompts(spark: SparkSession, tables_dir: str, horizon: int = fo.HORIZON) -> DataFrame:
     """Prompt per non-blank request of a customer; contexts only for the senders."""
     t = Tables(spark, tables_dir)
     view = t.restricted_to(co.answerable(t.chat_requests).select("user_id"))
     cust = customers(view.bank_users).select(F.col("id").alias("user_id"))
-    return co.assistant_prompts(t.chat_requests, cust, contexts_of(view))
+    return co.assistant_prompts(t.chat_requests, cust, contexts_of(view, horizon=horizon))
 
 
-def replies_of(t: Tables, generate: co.ReplyFn | None = None, history: DataFrame | None = None) -> DataFrame:
+def replies_of(t: Tables, generate: co.ReplyFn | None = None, history: DataFrame | None = None,
+               horizon: int = fo.HORIZON) -> DataFrame:
     """(request_id, user_id, message, prompt, reply, used_fallback) of answered requests.
 
     Contexts (forecast, offers, transcript) are built only for the senders of
@@ -93,14 +95,15 @@ def replies_of(t: Tables, generate: co.ReplyFn | None = None, history: DataFrame
     if history is not None:
         history = history.join(senders.distinct(), "user_id", "left_semi")
     cust = customers(view.bank_users).select(F.col("id").alias("user_id"))
-    prompts = co.assistant_prompts(t.chat_requests, cust, contexts_of(view, history))
+    prompts = co.assistant_prompts(t.chat_requests, cust, contexts_of(view, history, horizon))
     fb = co.fallback_replies(t.chat_requests, lo.user_segment(t.bank_users, t.segments))
     return prompts.join(co.generate_replies(prompts, fb, generate), "request_id")
 
 
-def generate_replies(spark: SparkSession, tables_dir: str, generate: co.ReplyFn | None = None) -> DataFrame:
+def generate_replies(spark: SparkSession, tables_dir: str, generate: co.ReplyFn | None = None,
+                     horizon: int = fo.HORIZON) -> DataFrame:
     """Model reply per prompt, the template reply when the model gives none."""
-    return replies_of(Tables(spark, tables_dir), generate).select("request_id", "reply", "used_fallback")
+    return replies_of(Tables(spark, tables_dir), generate, horizon=horizon).select("request_id", "reply", "used_fallback")
 
 
 def appended_rows(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -142,8 +145,11 @@ def append_chat_history(spark: SparkSession, tables_dir: str, store_dir: str | N
 
 
 def chat_reply_batch(spark: SparkSession, tables_dir: str, generate: co.ReplyFn | None = None,
-                     store_dir: str | None = None) -> DataFrame:
-    """Answer every request: prompt, model reply or template, history append; one row per request."""
+                     store_dir: str | None = None, horizon: int = fo.HORIZON) -> DataFrame:
+    """Answer every request: prompt, model reply or template, history append; one row per request.
+
+    The model reads of each sender's forecast over ``horizon`` days.
+    """
     t = Tables(spark, tables_dir)
     store_dir = store_dir or bank_store(spark, tables_dir)
     requests = t.chat_requests
@@ -152,8 +158,8 @@ def chat_reply_batch(spark: SparkSession, tables_dir: str, generate: co.ReplyFn
     if paths:  # only ask for what has no stored reply yet
         t.replace("chat_requests", requests.join(spark.read.parquet(*paths).select(F.col("request_id").alias("id")), "id",
                                                  "left_anti"))
-    paths.append(snapshots.write_version(replies_of(t, generate).select("request_id", "user_id", "reply", "used_fallback"),
-                                         table))
+    new = replies_of(t, generate, horizon=horizon).select("request_id", "user_id", "reply", "used_fallback")
+    paths.append(snapshots.write_version(new, table))
     t.replace("chat_requests", requests)
     replies = spark.read.parquet(*paths)
     append_replies(spark, t, replies, store_dir)
@@ -164,11 +170,11 @@ def chat_reply_batch(spark: SparkSession, tables_dir: str, generate: co.ReplyFn
                     F.coalesce("used_fallback", F.lit(False)).alias("used_fallback"), "reply")
 
 
-def customer_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dashboard tiles: current and predicted balance, change, recent row count, segment label."""
+def customer_tiles(spark: SparkSession, tables_dir: str, horizon: int = fo.HORIZON) -> DataFrame:
+    """Dashboard tiles: balance now and in ``horizon`` days, change, recent row count, segment label."""
     t = Tables(spark, tables_dir)
     cust = customers(t.bank_users)
-    outlook = outlook_of(t).select("user_id", "current", "final")
+    outlook = outlook_of(t, horizon).select("user_id", "current", "final")
     counts = t.ledger.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     seg = t.segments.select(F.col("id").alias("_sid"), F.col("name").alias("_sname"))
     j = (cust.join(seg, F.col("cluster_id") == F.col("_sid"), "left")
@@ -182,10 +188,9 @@ def customer_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("_sname", F.lit("Analyzing...")).alias("segment_label"))
 
 
-def user_context(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def user_context(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 horizon: int = fo.HORIZON) -> DataFrame:
     """One context document per customer, also written as JSON lines under ``out_dir``."""
-    from ledgerlens.operators import forecasting as fo
-
     t = Tables(spark, tables_dir)
     cust = customers(t.bank_users)
     profile = cust.select(F.col("id").alias("user_id"),
@@ -197,7 +202,7 @@ def user_context(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
                 F.struct(F.col("date"), F.col("id")).alias("k"),
                 F.struct("id", "date", "category", "debit", "credit", "balance").alias("t"))), asc=False).alias("a"))
             .select("user_id", F.transform("a", lambda x: x["t"]).alias("transactions")))
-    outlook = outlook_of(t)
+    outlook = outlook_of(t, horizon)
     elig = fo.series_eligibility(t.bank_users, t.ledger)
     payload = fo.forecast_payload(t.bank_users, elig, outlook).select(
         "user_id", F.struct("dates", "values", "current_balance", "predicted_balance", "trend", "summary",
@@ -220,9 +225,10 @@ def user_context(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.schema(doc.schema).option("timestampNTZFormat", JSON_TIME).json(out_dir)
 
 
-def user_context_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def user_context_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      horizon: int = fo.HORIZON) -> DataFrame:
     """The written context documents read back, one column per field."""
-    return user_context(spark, tables_dir, out_dir).select(
+    return user_context(spark, tables_dir, out_dir, horizon).select(
         "user_id", "user.username", "user.email", "user.full_name", "user.role", "user.cluster_id",
         "segment.segment_name", "segment.segment_description", "transactions", "forecast.dates", "forecast.values",
         "forecast.current_balance", "forecast.predicted_balance", "forecast.trend", "forecast.summary",

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.common import micros_between
 from ledgerlens.operators import conversation as co
+from ledgerlens.operators import forecasting as fo
 from ledgerlens.plans import conversation as cp
 from ledgerlens.plans import ingest as ip
 from ledgerlens.session import materialize
@@ -126,17 +127,19 @@ def start_statement_ingest(lines_stream: DataFrame, tables_dir: str, store_dir:
 # ---------------------------------------------------------------- chat requests
 
 def start_chat_replies(requests_stream: DataFrame, tables_dir: str, store_dir: str, sink_dir: str,
-                       checkpoint_dir: str, generate=None, available_now: bool = False) -> StreamingQuery:
+                       checkpoint_dir: str, generate=None, available_now: bool = False,
+                       horizon: int = fo.HORIZON) -> StreamingQuery:
     """Answer chat requests as they arrive; each answered exchange is appended once.
 
-    A batch sees the stored history plus every exchange appended before it.
+    A batch sees the stored history plus every exchange appended before it. The
+    model reads of each sender's forecast over ``horizon`` days.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         t = Tables(spark, tables_dir)
         t._cache["chat_requests"] = batch
         history = t.chat_history.unionByName(cp.appended_rows(spark, store_dir).drop("request_id"))
-        replies = materialize(cp.replies_of(t, generate, history), "chat_replies")
+        replies = materialize(cp.replies_of(t, generate, history, horizon), "chat_replies")
         cp.append_replies(spark, t, replies, store_dir)
         out = (batch.select(F.col("id").alias("request_id"), "user_id", co.intent(F.col("message")).alias("intent"))
                .join(replies.select("request_id", "reply"), "request_id", "left")

@@ -100,6 +100,21 @@ def test_needs_contexts_and_prompts(spark, bank):
     assert prompts[1].endswith(f"\n\n{ann}\n\nUser: What now?") and prompts[2].endswith(f"\n\n{dan}\n\nUser: Hi")
 
 
+def test_tiles_contexts_and_replies_take_a_horizon(spark, bank, tmp_path):
+    tiles = rows(conversation.customer_tiles(spark, bank, horizon=7))
+    assert tiles[1][:3] == (940.0, 660.0, -280.0) and tiles[2][:3] == (190.0, 260.0, 70.0)
+    # in a week Ann is not under 500 yet, so nothing warns of it
+    assert "over the next 7 days" in rows(conversation.assistant_context(spark, bank, horizon=7))[1][0]
+    document = conversation.user_context_json(spark, bank, str(tmp_path / "documents"), 7).filter("user_id = 1").first()
+    assert document["values"] == [900.0 - 40 * h for h in range(7)] and "under 500" not in document["summary"]
+
+    def repeat(prompts):
+        return prompts
+    told = {r.request_id: r.reply for r in conversation.chat_reply_batch(
+        spark, bank, repeat, str(tmp_path / "store"), horizon=7).collect()}
+    assert "over the next 7 days" in told[1] and told[3] is None and told[4] is None
+
+
 def test_model_reports(spark, bank, tmp_path):
     # four customers with different features: each is its own segment, and a silhouette needs fewer segments than points
     assert [tuple(r) for r in segmentation.segmentation_report(spark, bank).collect()] == [("ok", 4, 4, None)]
