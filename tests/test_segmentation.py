@@ -95,6 +95,21 @@ def test_exact_silhouette_over_several_blocks(spark, monkeypatch):
     assert sampled["anchors"] == 60 and abs(sampled["silhouette"] - r["silhouette"]) < 0.2
 
 
+def test_distances_of_far_out_points_that_nearly_coincide():
+    rng = np.random.default_rng(8)
+    a = 1000 + rng.normal(size=(40, len(FEATURE_NAMES)))
+    b = np.concatenate([a[:20], a[20:] + 1e-7, -a])
+    want = np.sqrt(((a[:, None] - b) ** 2).sum(-1))
+    assert so._distances(a, b) == pytest.approx(want, rel=1e-7, abs=0)
+
+
+def test_points_are_copied_to_few_blocks():
+    for n in (1, 150, 20_000, 200_000, 1_200_000):
+        blocks = so.block_count(n, 4)
+        assert blocks <= max(12, n / 60_000) and n / blocks <= 16 * so.BLOCK_POINTS
+    assert 1_200_000 / so.block_count(1_200_000, 1000) <= 2 * so.BLOCK_POINTS  # many labels make many sums
+
+
 def _flat_points(spark, rows):
     dim = len(FEATURE_NAMES)
     return spark.createDataFrame([(i, [float(v)] * dim) for i, v in enumerate(rows)], "user_id BIGINT, z ARRAY<DOUBLE>")
