@@ -62,6 +62,13 @@ def test_exported_statements_hold_every_row_and_load_again(spark, tmp_path):
         (c, d or 0.0, k or 0.0, b, None) for _, _, _, c, d, k, b in rows)
 
 
+def test_statement_text_is_made_after_sorting(spark):
+    rows = xo.statement_rows(spark.createDataFrame([(3, 1, DAY, "Market", 1e8, None, 2.5)], LEDGER))
+    plan = xo.with_text(rows.repartitionByRange("month", "file_name", "line_no"))._jdf.queryExecution().optimizedPlan().toString()
+    text, ranges = plan.split("RepartitionByExpression")
+    assert "regexp" in text and "regexp" not in ranges
+
+
 def test_the_better_model_serves_the_forecast(spark):
     jump = [100.0] * 9 + [400.0]  # smoothing follows the jump upwards, the balance stays
     series = {1: jump + [400.0] * 30, 2: [10.0 * d for d in range(40)], 3: [5.0] * 40, 4: [float(d) for d in range(36)]}
