@@ -138,3 +138,10 @@ def test_centers_are_member_means_on_many_points(spark):
     means = so.member_means(labelled)
     assert len(centers) == 4
     assert max(abs(a - b) for j, c in enumerate(centers) for a, b in zip(c, means[j])) < 1e-4
+
+
+def test_a_step_averages_the_members_of_each_center(spark, monkeypatch):
+    monkeypatch.setattr(so, "nearest_center", None)  # no array expression per point
+    dim = len(FEATURE_NAMES)
+    means = so.lloyd_step(_flat_points(spark, [0, 1, 2, 9, 11]), [[0.0] * dim, [4.0] * dim, [10.0] * dim, [99.0] * dim])
+    assert means == {0: [1.0] * dim, 2: [10.0] * dim}  # 2 is as near to 4: the smaller label; labels without members drop out
