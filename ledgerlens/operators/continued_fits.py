@@ -78,7 +78,7 @@ def continue_fits(grids: list, settled: np.ndarray, ys: list, lag: int = LAG_DAY
 
 
 def _continue(batches):
-    for batch in batches:
+    for batch in (b.slice(k, fo.FIT_ROWS) for b in batches for k in range(0, b.num_rows, fo.FIT_ROWS)):
         user_id, settled_days, settled_day, settled_balance, grid, closings = batch.columns
         ends = closings.offsets.to_numpy() - closings.offsets[0].as_py()
         day, _, _, balance = closings.flatten().flatten()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,14 @@ def test_stale_models_are_redated_not_refitted(spark):
     assert {r["model_age_days"] for r in rows} == {5}
     assert rows[0]["day"] == dt.date(2024, 3, 26)  # the day after the newest ledger day
     assert [r["value"] for r in rows] == pytest.approx(fresh_from_old["values"])
+
+
+def test_large_batches_are_fitted_in_pieces():
+    n = 2 * fo.FIT_ROWS + 3
+    ys = list(np.random.default_rng(4).normal(size=(n, 20)))
+    batch = pd.DataFrame({"user_id": range(n), "y": ys, "n": 20, "last_day": None, "current": 0.0})
+    pieces = list(fo._fit_partition([batch]))
+    assert [len(p) for p in pieces] == [fo.FIT_ROWS, fo.FIT_ROWS, 3]
+    fits = pd.concat(pieces)
+    assert fits["user_id"].tolist() == list(range(n))
+    assert fits["sse"].tolist() == [f["sse"] for f in fo.fit_series_batch(ys, np.full(n, 20))]
