@@ -109,10 +109,10 @@ def _continue(batches):
                    "closings"])
 
 
-def closing_states(ledger: DataFrame) -> DataFrame:
-    """(user_id, day, date, id, balance) of every user's last row of a day."""
-    last = ledger.groupBy("user_id", F.to_date("date").alias("day")).agg(F.max(F.struct("date", "id", "balance")).alias("r"))
-    return last.select("user_id", "day", "r.*")
+def closing_states(ledger: DataFrame, *by: str) -> DataFrame:
+    """(user_id, day, date, id, balance) of every user's last row of a day (and per value of ``by``)."""
+    last = ledger.groupBy("user_id", F.to_date("date").alias("day"), *by).agg(F.max(F.struct("date", "id", "balance")).alias("r"))
+    return last.select("user_id", "day", "r.*", *by)
 
 
 def take_in_days(stands: DataFrame, closings: DataFrame, history: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 A delivery is all ledger rows loaded in one calendar month. Each one is taken in
 on top of what the last one left in the store: merged spending profiles, daily
 closing balances, and the stand of every balance model. The work follows the new
-rows and the number of customers, not the length of the ledger.
+rows and the number of customers, not the length of the ledger. However many
+deliveries are new, their rows are summed up in one go, each delivery apart.
 
 Every delivery writes its tables to a folder of its own. Only then is it listed
 as taken, so a run that stops half-way leaves nothing behind that counts.
@@ -11,7 +12,6 @@ as taken, so a run that stops half-way leaves nothing behind that counts.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from ledgerlens.operators import continued_fits as cf
 from ledgerlens.operators import forecasting as fo
 from ledgerlens.operators.features import features_of_states
 from ledgerlens.operators.profiles import merge_states, profile_states
+from ledgerlens.session import run_dir
 from ledgerlens.session import store_dir as stable_store
 from ledgerlens.sources import Tables, snapshots
 
@@ -30,20 +31,29 @@ RESULT_SCHEMA = ("month DATE, user_id BIGINT, new_rows BIGINT, frequency BIGINT,
 _TAKEN = "month DATE, rows BIGINT, checksum BIGINT, folder STRING"
 
 
-def take_delivery(users: DataFrame, rows: DataFrame, before: list[str], folder: str) -> None:
-    """Write features, daily balances and models after a delivery of ledger ``rows`` to ``folder``.
+def sum_up_deliveries(users: DataFrame, rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Profile states and daily closings of all customers per ``month`` of ``rows``, kept in a folder for each month."""
+    cust = customers(users).select(F.col("id").alias("user_id"))
+    summed = {"profiles": profile_states(rows, "month"), "closings": cf.closing_states(rows, "month")}
+    for name, states in summed.items():
+        states.join(cust, "user_id", "left_semi").write.partitionBy("month").parquet(f"{folder}/{name}")
+    return tuple(rows.sparkSession.read.schema(states.schema).parquet(f"{folder}/{name}") for name, states in summed.items())
+
 
-    ``before`` are the folders of all earlier deliveries, oldest first.
+def take_delivery(profiles: DataFrame, closings: DataFrame, before: list[str], folder: str) -> None:
+    """Write features, daily balances and models after a delivery to ``folder``.
+
+    ``profiles`` and ``closings`` sum up its rows, ``before`` are the folders of
+    all earlier deliveries, oldest first.
     """
-    spark = rows.sparkSession
-    cust = customers(users).select(F.col("id").alias("user_id"))
-    profiles = profile_states(rows).join(cust, "user_id", "left_semi").withColumn("new_rows", F.col("frequency"))
+    spark = profiles.sparkSession
+    profiles = profiles.withColumn("new_rows", F.col("frequency"))
     if before:
         profiles = profiles.unionByName(spark.read.parquet(f"{before[-1]}/profiles").withColumn("new_rows", F.lit(0).cast("bigint")))
     counted = profiles.groupBy("user_id").agg(F.sum("new_rows").alias("new_rows"))
     merge_states(profiles).join(counted, "user_id").write.parquet(f"{folder}/profiles")
 
-    cf.closing_states(rows).join(cust, "user_id", "left_semi").write.parquet(f"{folder}/closings")
+    closings.write.parquet(f"{folder}/closings")
     closings = spark.read.parquet(f"{folder}/closings")
     stands = spark.read.parquet(f"{before[-1]}/models") if before else spark.createDataFrame([], cf.STAND_SCHEMA)
     history = spark.read.parquet(*[f"{f}/closings" for f in before]) if before else closings.limit(0)
@@ -82,12 +92,12 @@ def delivery_refresh(spark: SparkSession, tables_dir: str, store_dir: str | None
     while same < min(len(taken), len(months)) and taken[same][:3] == (months[same], *now[months[same]]):
         same += 1
     taken = taken[:same]
+    if months[same:]:
+        new = t.ledger.withColumn("month", month).filter(F.col("loaded_at") >= F.lit(f"{months[same]} 00:00:00").cast("timestamp_ntz"))
+        summed = sum_up_deliveries(t.bank_users, new, run_dir(spark, "new_deliveries"))
     for m in months[same:]:
         folder = f"{store_dir}/{snapshots.new_version()}"
-        following = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-        bounds = [F.lit(f"{d} 00:00:00").cast("timestamp_ntz") for d in (m, following)]
-        take_delivery(t.bank_users, t.ledger.filter((F.col("loaded_at") >= bounds[0]) & (F.col("loaded_at") < bounds[1])),
-                      [f for *_, f in taken], folder)
+        take_delivery(*[states.filter(F.col("month") == F.lit(m)).drop("month") for states in summed], [f for *_, f in taken], folder)
         taken.append((m, *now[m], folder))
         snapshots.write_version(spark.createDataFrame(taken, _TAKEN).coalesce(1), f"{store_dir}/taken")
     return reduce(DataFrame.union, [after_delivery(spark, folder).select(F.lit(m).alias("month"), "*")

@@ -92,3 +92,15 @@ def test_every_delivery_equals_a_full_computation(spark, tables, tmp_path):
     folders = spark.read.parquet(f"{store}/taken/*").select("folder").distinct().count()
     assert sorted(deliveries.delivery_refresh(spark, tables, store).collect()) == sorted(got.values())
     assert spark.read.parquet(f"{store}/taken/*").select("folder").distinct().count() == folders  # nothing was taken in twice
+
+
+def test_new_deliveries_are_summed_up_in_one_reading_of_the_ledger(spark, tables, tmp_path, monkeypatch):
+    read = []
+    for module, name in ((deliveries, "profile_states"), (cf, "closing_states")):
+        def counted(rows, *by, name=name, states=getattr(module, name)):
+            read.append(name)
+            return states(rows, *by)
+        monkeypatch.setattr(module, name, counted)
+    got = deliveries.delivery_refresh(spark, tables, str(tmp_path / "store"))
+    assert got.select("month").distinct().count() == 3
+    assert sorted(read) == ["closing_states", "profile_states"]
