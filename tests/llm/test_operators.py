@@ -16,6 +16,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -88,6 +89,32 @@ def test_pieces_encode_like_whole_texts(name):
     check()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_columns_encode_like_whole_texts(name, monkeypatch):
+    encoder, want = token_pieces.LibraryEncoder(token_pieces.read_vocabulary(vocabulary(name))), library(name)
+    monkeypatch.setattr(token_pieces, "CUT_BYTES", 40)
+
+    @settings(max_examples=500, deadline=None, database=None)
+    @given(st.lists(st.one_of(st.none(), st.text(), TRICKY), max_size=6))
+    def check(texts):
+        got = encoder.encode_column(pa.array(texts, pa.string()))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [want(text) for text in texts]
+    check()
+
+
+def test_a_column_looks_up_each_distinct_piece_once():
+    encoder = token_pieces.LibraryEncoder(token_pieces.read_vocabulary(vocabulary("byte_bpe_50k.json")))
+    asked = []
+
+    class Memo(dict):
+        def __getitem__(self, piece):
+            asked.append(piece)
+            return encoder._piece(piece)
+    encoder.memo = Memo()
+    list(encoder.encode_column(pa.array(["the cat and the dog", None, "", "the dog isn't the cat"] * 50)))
+    assert sorted(asked) == sorted(["the", " cat", " and", " the", " dog", " isn", "'t"])
+
+
 def test_piece_memo_stays_bounded():
     memo = token_pieces.PieceMemo(str.encode, limit=10)
     assert all(memo[str(i % 17)] == str(i % 17).encode() for i in range(200))
